@@ -116,7 +116,11 @@ def revenue_lines(invoices: DataFrame, lines: DataFrame, items: DataFrame, marku
     with exact ``markup * quantity * unit_price`` revenue per row."""
     inv = shipped_invoices(invoices).select("invoice_no", "customer_id", "country")
     joined = inv.join(matched_lines(lines, items), "invoice_no", "inner")
-    rev = F.lit(markup).cast("decimal(10,4)") * F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast(MONEY)
+    rev = (
+        F.col("quantity").cast("decimal(18,0)")
+        * F.col("unit_price").cast("decimal(18,6)")
+        * F.lit(str(markup)).cast("decimal(10,4)")
+    )
     return joined.withColumn("revenue", rev)
 
 

@@ -31,14 +31,17 @@ def _fields(line: str = "line") -> Column:
     return F.split(F.col(line), TAB, -1)
 
 
-@F.pandas_udf("string")
-def porter_stem(words: pd.Series) -> pd.Series:
-    """Porter stem of each (lower-case) word; each distinct word of the batch is
-    stemmed once."""
+def _stem_batch(words: pd.Series) -> pd.Series:
     uniq = {w: porter.stem(w) for w in words.dropna().unique()}
     return words.map(uniq)
 
 
+def porter_stem(words: Column | str) -> Column:
+    """Porter stem of each (lower-case) word, through a vectorised UDF; each distinct
+    word of an Arrow batch is stemmed once."""
+    return F.pandas_udf(_stem_batch, "string")(words)
+
+
 # ---------------------------------------------------------------- bill titles
 
 

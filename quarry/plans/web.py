@@ -22,46 +22,52 @@ cloudpickle.register_pickle_by_value(H)
 CELL_TYPE = "array<struct<table_no:int,row_no:int,col_no:int,is_header:boolean,text:string>>"
 
 
-@F.pandas_udf("string")
-def _title(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda h: H.title(H.parse(h)))
+def _title(col):
+    def batch(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda h: H.title(H.parse(h)))
 
+    return F.pandas_udf(batch, "string")(col)
 
-@F.pandas_udf("array<string>")
-def _hrefs(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda h: H.hrefs(H.parse(h)))
 
+def _hrefs(col):
+    def batch(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda h: H.hrefs(H.parse(h)))
 
-@F.pandas_udf("array<string>")
-def _headings(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda h: H.headings(H.parse(h)))
+    return F.pandas_udf(batch, "array<string>")(col)
+
+
+def _headings(col):
+    def batch(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda h: H.headings(H.parse(h)))
+
+    return F.pandas_udf(batch, "array<string>")(col)
 
 
 def _infobox_udf(css_class: str, row: int, tag: str):
-    @F.pandas_udf("string")
     def infobox(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: H.infobox_field(H.parse(h), css_class, row, tag))
 
-    return infobox
+    return F.pandas_udf(infobox, "string")
 
 
 def _key_values_udf(css_class: str):
-    @F.pandas_udf("array<struct<key:string,value:string>>")
     def kv(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: [{"key": k, "value": v} for k, v in H.key_values(H.parse(h), css_class)])
 
-    return kv
+    return F.pandas_udf(kv, "array<struct<key:string,value:string>>")
+
 
+def _cells(col):
+    def batch(pages: pd.Series) -> pd.Series:
+        def cells(h):
+            return [
+                {"table_no": t, "row_no": r, "col_no": c, "is_header": hd, "text": x}
+                for t, r, c, hd, x in H.table_cells(H.parse(h))
+            ]
 
-@F.pandas_udf(CELL_TYPE)
-def _cells(pages: pd.Series) -> pd.Series:
-    def cells(h):
-        return [
-            {"table_no": t, "row_no": r, "col_no": c, "is_header": hd, "text": x}
-            for t, r, c, hd, x in H.table_cells(H.parse(h))
-        ]
+        return pages.map(cells)
 
-    return pages.map(cells)
+    return F.pandas_udf(batch, CELL_TYPE)(col)
 
 
 def html_titles(pages: DataFrame) -> DataFrame:
