@@ -44,8 +44,12 @@ def argmax_ties(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Every row equal to its group's maximum score (NULL scores never win); the maximum
     is aggregated map-side and joined back."""
     scored = df.where(F.col(score).isNotNull())
-    best = scored.groupBy(*keys).agg(F.max(score).alias("_max"))
-    return scored.join(best, on=list(keys), how="inner").where(F.col(score) == F.col("_max")).drop("_max")
+    renamed = {k: f"_gk{i}" for i, k in enumerate(keys)}
+    best = scored.groupBy(*keys).agg(F.max(score).alias("_max")).withColumnsRenamed(renamed)
+    cond = F.col(score) == F.col("_max")
+    for k, r in renamed.items():
+        cond = cond & F.col(k).eqNullSafe(F.col(r))
+    return scored.join(best, cond, "inner").select(*[F.col(c) for c in df.columns])
 
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
