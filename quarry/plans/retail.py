@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import first_digit_run, one_hot
 from quarry.operators.clean import dedupe_first
-from quarry.operators.reshape import quantile_cut, quantile_edges
+from quarry.operators.reshape import quantile_cut
+from quarry.session import cut_lineage
 from quarry.operators.stats import histogram, null_profile
 from quarry.sources.readers import read_table, scan_json_document
 from quarry.sources import schemas
@@ -170,7 +171,9 @@ def customer_segments(
     interpolated 0/20/40/60/80/100 % quantiles (right-closed bins, so the minimum gets
     no segment), with one-hot ``q1..q5``.  ``accuracy`` makes the four inner edges
     approximate for data too large for exact quantiles; min and max stay exact."""
-    per_customer = customer_revenue(invoices, lines, items, markup)
+    # One row per customer from the largest join: materialise it once, so fitting the
+    # edges and labelling the rows do not run the join twice.
+    per_customer = cut_lineage(customer_revenue(invoices, lines, items, markup))
     seg = quantile_cut(per_customer, "revenue", SEGMENTS, name="segment", accuracy=accuracy)
     return seg.select("*", *one_hot("segment", SEGMENTS, ["q1", "q2", "q3", "q4", "q5"]))
 
