@@ -163,12 +163,16 @@ def daily_review_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def authors_approx_distinct(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per hotel (relative standard
-    deviation ``rsd``); mergeable sketches, so a hot hotel costs one sketch per task."""
-    return reviews.groupBy("offering_id").agg(
-        F.approx_count_distinct("author_id", rsd).cast("double").alias("approx_authors")
-    )
+def authors_approx_distinct(reviews: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct authors per hotel.
+
+    By default the count is exact: Spark plans it as a two-phase aggregate that first
+    removes repeated (hotel, author) pairs map-side and shuffles on both columns, so a
+    hot hotel is spread over many tasks.  With ``rsd`` it is a HyperLogLog++ estimate
+    (fixed-size sketches, less shuffle); note that for hotels with a few dozen authors
+    one register collision already moves the estimate by more than 5 %."""
+    n = F.count_distinct("author_id") if rsd is None else F.approx_count_distinct("author_id", rsd)
+    return reviews.groupBy("offering_id").agg(n.cast("double").alias("approx_authors"))
 
 
 def duplicate_count(reviews: DataFrame) -> DataFrame:

@@ -133,10 +133,15 @@ def ngram_word_length(lines: DataFrame) -> DataFrame:
     return out.orderBy("year")
 
 
-def distinct_grams_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct gram texts per year."""
+def distinct_grams_approx(lines: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct gram texts per year.  Exact by default (a two-phase aggregate that
+    drops repeated (year, gram) pairs map-side); with ``rsd`` a HyperLogLog++ estimate
+    from fixed-size mergeable sketches.  For a year with only a dozen grams one
+    register collision moves the estimate by more than 5 %, so the estimate suits
+    large per-year counts."""
     r = ngram_rows(lines)
-    return r.groupBy("year").agg(F.approx_count_distinct("gram", rsd).cast("double").alias("approx_grams"))
+    n = F.count_distinct("gram") if rsd is None else F.approx_count_distinct("gram", rsd)
+    return r.groupBy("year").agg(n.cast("double").alias("approx_grams"))
 
 
 # ---------------------------------------------------------------- gate
