@@ -142,3 +142,54 @@ def one_hot(c: ColumnOrName, labels: list[str], names: list[str] | None = None)
     names = names or [str(v) for v in labels]
     c = _col(c)
     return [F.coalesce(c == F.lit(v), F.lit(False)).cast("int").alias(n) for v, n in zip(labels, names)]
+
+
+def starts_with(c: ColumnOrName, prefix: str) -> Column:
+    """Case-sensitive prefix test (NULL text gives NULL)."""
+    return _col(c).startswith(prefix)
+
+
+def tokenize(c: ColumnOrName, min_len: int = 4) -> Column:
+    """All ASCII words of at least ``min_len`` letters, as an array, in text order; a
+    run of letters glued to an accented letter, a digit or an underscore is no word."""
+    pattern = r"(?<![\p{L}\p{N}_])[a-zA-Z]{%d,}(?![\p{L}\p{N}_])" % min_len
+    return F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+
+
+def split_list(c: ColumnOrName, sep: str = ",", trim: bool = False, drop_empty: bool = False) -> Column:
+    """Delimited text to an array; optionally trim pieces and drop empty ones."""
+    parts = split_literal(c, sep)
+    if trim:
+        parts = F.transform(parts, lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
+    if drop_empty:
+        parts = F.filter(parts, lambda p: p != "")
+    return parts
+
+
+def array_pick(c: ColumnOrName, start: int, n: int | None = None, sep: str | None = None) -> Column:
+    """Element ``start`` (0-based, NULL when out of range) or, with ``n``, the slice of
+    up to n elements from there, optionally joined into text with ``sep``."""
+    arr = _col(c)
+    if n is None:
+        return F.try_element_at(arr, F.lit(start + 1))
+    out = F.slice(arr, start + 1, n)
+    return F.array_join(out, sep) if sep is not None else out
+
+
+def round_numbers(c: ColumnOrName, mode: str = "round", digits: int = 0) -> Column:
+    """``floor``, ``ceil``, ``abs``, or ``round`` (half-even on the exact binary value,
+    as Python and C do) to ``digits`` decimals."""
+    c = _col(c)
+    if mode == "floor":
+        return F.floor(c)
+    if mode == "ceil":
+        return F.ceil(c)
+    if mode == "abs":
+        return F.abs(c)
+    return round_half_even_2(c, digits)
+
+
+def json_path(c: ColumnOrName, path: str) -> Column:
+    """The JSON value at ``path`` in JSON text: strings unquoted, other values as
+    compact JSON, NULL when missing or not valid JSON."""
+    return F.get_json_object(_col(c), path)

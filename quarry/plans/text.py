@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import porter
-from quarry.functions.scalars import INT_NUMERAL, int_numeral, round_half_even_2, strip_ws, trimmed_int_numeral
+from quarry.functions.scalars import INT_NUMERAL, int_numeral, round_half_even_2, strip_ws, tokenize, trimmed_int_numeral
 from quarry.operators.rank import argmax_one
 from quarry.sources.readers import read_table, scan_text_lines
 from quarry.sources.sinks import sink_text
 
 cloudpickle.register_pickle_by_value(porter)
 
-# Maximal runs of 4+ ASCII letters not touching any Unicode letter, digit or underscore.
-WORD_RE = r"(?<![\p{L}\p{N}_])[a-zA-Z]{4,}(?![\p{L}\p{N}_])"
 TAB = "\t"
 
 
@@ -49,7 +47,7 @@ def title_words(lines: DataFrame, min_fields: int = 3, group_field: int | None =
     """One row per word occurrence in the title field (field 2) of lines with at least
     ``min_fields`` tab-separated fields, with the group field when asked."""
     f = _fields()
-    cols = [F.explode(F.regexp_extract_all(f[2], F.lit(WORD_RE), 0)).alias("word")]
+    cols = [F.explode(tokenize(f[2], 4)).alias("word")]
     if group_field is not None:
         cols.insert(0, f[group_field].alias("group"))
     return lines.where(F.size(f) >= min_fields).select(*cols)

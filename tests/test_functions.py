@@ -134,3 +134,38 @@ def test_scalars(spark):
     assert out[3]["ts"] == dt.datetime(1970, 1, 1, 23, 59, 59, 999000)
     assert [r["money"] for r in out] == [1234.5, None, None, -3.0]
     assert [r["t"] for r in out] == [dt.datetime(2020, 2, 3, 9, 26, 51), None, None, None]
+
+
+def test_list_and_text_helpers(spark):
+    from quarry.functions.scalars import array_pick, json_path, round_numbers, split_list, starts_with, tokenize
+    from quarry.operators.reshape import cross_explode, explode_list
+
+    df = spark.createDataFrame(
+        [("C123", "Amend the caféAct 2 word_ing ok Resolution", " a , ,b ", '{"k": {"x": [1, 2]}, "s": "t"}', -2.5)],
+        "code string, title string, lst string, js string, v double",
+    )
+    r = df.select(
+        starts_with("code", "C").alias("sw"),
+        tokenize("title").alias("tok"),
+        split_list("lst", ",", trim=True, drop_empty=True).alias("parts"),
+        array_pick(split_list("lst", ","), 0).alias("first"),
+        array_pick(split_list("lst", ","), 5).alias("missing"),
+        array_pick(F.array(F.lit("a"), F.lit("b"), F.lit("c")), 1, 2, "|").alias("joined"),
+        round_numbers("v", "floor").alias("fl"),
+        round_numbers("v", "ceil").alias("ce"),
+        round_numbers("v", "abs").alias("ab"),
+        json_path("js", "$.k").alias("obj"),
+        json_path("js", "$.s").alias("s"),
+        json_path("js", "$.none").alias("none"),
+    ).first()
+    assert r.sw is True
+    assert r.tok == ["Amend", "Resolution"]
+    assert r.parts == ["a", "b"] and r["first"] == " a " and r.missing is None and r.joined == "b|c"
+    assert (r.fl, r.ce, r.ab) == (-3, -2, 2.5)
+    assert r.obj == '{"x":[1,2]}' and r.s == "t" and r.none is None
+    lists = spark.createDataFrame([(1, ["x", "y"], ["p"]), (2, [], None), (3, None, ["q", "r"])], "id int, a array<string>, b array<string>")
+    assert explode_list(lists, "a").count() == 2
+    assert explode_list(lists, "a", keep_empty=True).count() == 4
+    assert [r.pos for r in explode_list(lists, "a", position="pos").orderBy("pos").collect()] == [0, 1]
+    pairs = sorted((r.id, r.a, r.b) for r in cross_explode(lists, "a", "b", default="Unknown").collect())
+    assert pairs == [(1, "x", "p"), (1, "y", "p"), (3, "Unknown", "q"), (3, "Unknown", "r")]
