@@ -259,3 +259,28 @@ def run_hotel_reviews_sample(spark, base):
 
 def run_hotel_reviews_head_tail(spark, base):
     return reviews_head_tail(read_table(spark, base, "hotel_reviews"))
+
+
+def upscale_localities_normalized(hotels: DataFrame, reviews: DataFrame, min_class: float = 4.0) -> DataFrame:
+    """The upscale-locality report with spelling variants of a city merged: locality
+    text is trimmed of white space and case-folded before grouping.  Columns:
+    ``locality_key, spellings, cnt, avg_rating`` (the number of raw spellings merged),
+    busiest first."""
+    key = F.lower(F.regexp_replace("locality", r"^\s+|\s+$", ""))
+    h = hotels.where(F.col("hotel_class") >= F.lit(min_class)).select(
+        F.col("id").alias("offering_id"), key.alias("locality_key"), "locality"
+    )
+    per_hotel = reviews.groupBy("offering_id").agg(
+        F.count("*").alias("cnt"), F.sum("ratings_overall").alias("s"), F.count("ratings_overall").alias("n")
+    )
+    j = per_hotel.join(h, "offering_id", "inner")
+    out = j.groupBy("locality_key").agg(
+        F.count_distinct("locality").alias("spellings"),
+        F.sum("cnt").cast("bigint").alias("cnt"),
+        F.try_divide(F.sum("s"), F.sum("n")).alias("avg_rating"),
+    )
+    return out.orderBy(F.desc("cnt"), F.asc("locality_key"))
+
+
+def run_hotels_upscale_localities_normalized(spark, base):
+    return upscale_localities_normalized(*_hr(spark, base))

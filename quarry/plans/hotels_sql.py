@@ -67,3 +67,10 @@ WITH d AS (SELECT DISTINCT id, date FROM hotel_reviews)
 (SELECT 'head' AS "end", id, date FROM d ORDER BY date, id LIMIT 5)
 UNION ALL
 (SELECT 'tail' AS "end", id, date FROM d ORDER BY date DESC, id DESC LIMIT 5)"""
+
+UPSCALE_LOCALITIES_NORMALIZED = """
+SELECT lower(regexp_replace(h.locality, '^\\s+|\\s+$', '', 'g')) AS locality_key,
+       count(DISTINCT h.locality) AS spellings, count(*) AS cnt, avg(r.ratings_overall) AS avg_rating
+FROM hotel_reviews r JOIN hotels h ON r.offering_id = h.id
+WHERE h.hotel_class >= 4
+GROUP BY 1 ORDER BY 3 DESC, 1"""

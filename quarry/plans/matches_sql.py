@@ -91,3 +91,9 @@ s AS (SELECT *, {SCORE} AS score FROM d)
 SELECT summoner_id, count(*) AS matches, count(*) FILTER (WHERE winner = '1') AS wins,
        count(score) AS scored, CAST(coalesce(sum(score), 0) AS BIGINT) AS total_score
 FROM s GROUP BY 1"""
+
+INCOMPLETE_SIDES = """
+WITH d AS (SELECT * FROM match_players QUALIFY row_number() OVER (PARTITION BY match_id, summoner_id) = 1)
+SELECT match_id, winner, count(*) AS n_players, count(DISTINCT predicted_role) AS n_roles,
+       count(*) - count(DISTINCT predicted_role) AS doubled_roles
+FROM d GROUP BY 1, 2 HAVING count(*) <> 5"""

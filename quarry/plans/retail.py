@@ -307,3 +307,37 @@ def run_country_segments(spark, base):
 
 def run_invoice_lines_validate(spark, base):
     return validate_lines(*_tables(spark, base))[1]
+
+
+def reissued_invoice_numbers(invoices: DataFrame) -> DataFrame:
+    """Invoice numbers sent more than once with different customers (exact repeats of a
+    header are not counted as re-issues).  Columns: ``invoice_no, n_headers,
+    n_customers, first_sent, last_sent``; a NULL customer counts as one customer."""
+    d = invoices.distinct()
+    per_no = d.groupBy("invoice_no").agg(
+        F.count("*").alias("n_headers"),
+        (F.count_distinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int"))).cast("bigint").alias("n_customers"),
+        F.min("invoice_date").alias("first_sent"),
+        F.max("invoice_date").alias("last_sent"),
+    )
+    return per_no.where(F.col("n_customers") > 1)
+
+
+def catalogue_conflicts(items: DataFrame) -> DataFrame:
+    """Stock codes listed more than once with different prices.  Columns:
+    ``stock_code, n_rows, n_prices, min_price, max_price``."""
+    per_code = items.groupBy("stock_code").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("unit_price").alias("n_prices"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+    )
+    return per_code.where(F.col("n_prices") > 1)
+
+
+def run_reissued_invoice_numbers(spark, base):
+    return reissued_invoice_numbers(read_table(spark, base, "invoices"))
+
+
+def run_catalogue_conflicts(spark, base):
+    return catalogue_conflicts(read_table(spark, base, "stock_items"))

@@ -165,3 +165,15 @@ SELECT l.invoice_no, l.stock_code, l.quantity,
 FROM invoice_lines l
 WHERE l.invoice_no NOT IN (SELECT invoice_no FROM invoices)
    OR l.stock_code NOT IN (SELECT stock_code FROM stock_items)"""
+
+REISSUED_INVOICE_NUMBERS = """
+SELECT invoice_no, count(*) AS n_headers,
+       count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS n_customers,
+       min(invoice_date) AS first_sent, max(invoice_date) AS last_sent
+FROM (SELECT DISTINCT * FROM invoices) GROUP BY 1
+HAVING count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) > 1"""
+
+CATALOGUE_CONFLICTS = """
+SELECT stock_code, count(*) AS n_rows, count(DISTINCT unit_price) AS n_prices,
+       min(unit_price) AS min_price, max(unit_price) AS max_price
+FROM stock_items GROUP BY 1 HAVING count(DISTINCT unit_price) > 1"""
