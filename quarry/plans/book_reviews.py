@@ -117,4 +117,7 @@ def run_reviews_by_author_category(spark, base):
 
 
 def run_book_reviews_ingest(spark, base):
-    return typed_reviews(read_table(spark, base, "book_reviews"))
+    """Land the review table as a typed table in a fresh work folder; returns it."""
+    from quarry.session import work_path
+
+    return sink_table(typed_reviews(read_table(spark, base, "book_reviews")), work_path(spark, "book-review-ingest"))

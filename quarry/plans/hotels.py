@@ -228,7 +228,14 @@ def run_hotels_helpful_ratings(spark, base):
 
 
 def run_hotel_reviews_ingest(spark, base):
-    return split_valid_reviews(*_hr(spark, base))[0]
+    """Validate the review table, writing the clean and quarantine tables to a fresh
+    work folder; returns the clean table as written."""
+    from quarry.session import work_path
+
+    work = work_path(spark, "review-ingest")
+    good, bad = split_valid_reviews(*_hr(spark, base))
+    sink_table(bad, f"{work}/quarantine")
+    return sink_table(good, f"{work}/clean")
 
 
 def run_hotel_review_coverage(spark, base):

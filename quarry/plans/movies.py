@@ -61,10 +61,7 @@ def normalize_job(spark: SparkSession, movies_path: str, output_dir: str) -> Dat
     """Read JSON Lines with a declared schema and write the movie, genre, actor and
     director tables (replacing earlier versions) below ``output_dir``; returns the
     movie table as written."""
-    raw = scan_jsonl(spark, movies_path, schemas.MOVIES)
-    for kind in LINK_KINDS:
-        sink_table(link_table(raw, kind), f"{output_dir}/{kind}s")
-    return sink_table(movie_table(raw), f"{output_dir}/movies")
+    return normalize(scan_jsonl(spark, movies_path, schemas.MOVIES), output_dir)
 
 
 def links_job(spark: SparkSession, movies: DataFrame, output_dir: str) -> DataFrame:
@@ -147,12 +144,24 @@ def _m(spark, base):
     return read_table(spark, base, "movies")
 
 
+def normalize(movies: DataFrame, output_dir: str) -> DataFrame:
+    """Write the movie table and the three link tables below ``output_dir``, replacing
+    earlier versions; returns the movie table as written."""
+    for kind in LINK_KINDS:
+        sink_table(link_table(movies, kind), f"{output_dir}/{kind}s")
+    return sink_table(movie_table(movies), f"{output_dir}/movies")
+
+
 def run_movies_normalize(spark, base):
-    return movie_table(_m(spark, base))
+    from quarry.session import work_path
+
+    return normalize(_m(spark, base), work_path(spark, "movies-normalized"))
 
 
 def run_movie_links(spark, base):
-    return movie_links(_m(spark, base))
+    from quarry.session import work_path
+
+    return links_job(spark, _m(spark, base), work_path(spark, "movie-links"))
 
 
 def run_movies_per_decade(spark, base):

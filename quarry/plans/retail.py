@@ -306,7 +306,12 @@ def run_country_segments(spark, base):
 
 
 def run_invoice_lines_validate(spark, base):
-    return validate_lines(*_tables(spark, base))[1]
+    """Write passing lines and quarantined lines to a fresh work folder; returns the
+    quarantine table."""
+    from quarry.session import work_path
+
+    work = work_path(spark, "line-validation")
+    return validate_lines_job(spark, *_tables(spark, base), f"{work}/passing", f"{work}/quarantine")
 
 
 def reissued_invoice_numbers(invoices: DataFrame) -> DataFrame:

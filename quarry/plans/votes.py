@@ -202,4 +202,7 @@ def run_votes_worker_agreement(spark, base):
 
 
 def run_crowd_votes_ingest(spark, base):
-    return typed_answers(_v(spark, base))
+    """Land the answers as a typed table in a fresh work folder; returns it."""
+    from quarry.session import work_path
+
+    return sink_table(typed_answers(_v(spark, base)), work_path(spark, "crowd-ingest"))
