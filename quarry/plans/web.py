@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import html as H
+from quarry.session import cut_lineage
 from quarry.sources.readers import read_table
 
 cloudpickle.register_pickle_by_value(H)
@@ -123,14 +124,18 @@ def table_frame(cells: DataFrame, table_no: int = 0, header_rows: int = 1, drop_
 def film_actor_counts(pages: DataFrame, actor_column: str = "Actor", film_column: str = "Film") -> DataFrame:
     """Film-list pages: take each page's first table without its two header rows, its
     last row and its last six columns, stack the pages, and count films per actor.
-    Columns: ``actor, n_films, n_actors`` (the number of distinct actors, repeated)."""
-    body = table_frame(html_tables(pages), header_rows=2, drop_last_rows=1, drop_last_cols=6)
+    Columns: ``actor, n_films, n_actors`` (the number of distinct actors, repeated).
+
+    The parsed cells feed three branches (sizes, header names, body), so they are
+    materialised once instead of parsing every page three times; the per-actor table
+    is materialised too, and its row count gives ``n_actors``."""
+    cells = cut_lineage(html_tables(pages))
+    body = table_frame(cells, header_rows=2, drop_last_rows=1, drop_last_cols=6)
     actors = body.where(F.col("column") == actor_column).select("page_id", "row_no", F.col("text").alias("actor"))
     films = body.where(F.col("column") == film_column).select("page_id", "row_no", F.col("text").alias("film"))
     rows = actors.join(films, ["page_id", "row_no"], "left")
-    per_actor = rows.groupBy("actor").agg(F.count("*").alias("n_films"))
-    n_actors = per_actor.select(F.count("*")).scalar()
-    return per_actor.select("actor", "n_films", n_actors.alias("n_actors"))
+    per_actor = cut_lineage(rows.groupBy("actor").agg(F.count("*").alias("n_films")))
+    return per_actor.select("actor", "n_films", F.lit(per_actor.count()).alias("n_actors"))
 
 
 # ---------------------------------------------------------------- table runners
