@@ -81,7 +81,7 @@ c AS (
     SELECT least(floor(unit_price / 0.5), 69)::INT AS bin, count(*) AS n
     FROM stock_items WHERE unit_price >= 0 AND unit_price <= 35 GROUP BY 1
 )
-SELECT b.bin, b.bin * 0.5 AS lower, (b.bin + 1) * 0.5 AS upper, coalesce(c.n, 0) AS n
+SELECT b.bin, CAST(b.bin * 0.5 AS DOUBLE) AS lower, CAST((b.bin + 1) * 0.5 AS DOUBLE) AS upper, coalesce(c.n, 0) AS n
 FROM b LEFT JOIN c USING (bin)"""
 
 NULL_PROFILE = " UNION ALL ".join(

@@ -29,15 +29,16 @@ def _fields(line: str = "line") -> Column:
     return F.split(F.col(line), TAB, -1)
 
 
-def _stem_batch(words: pd.Series) -> pd.Series:
-    uniq = {w: porter.stem(w) for w in words.dropna().unique()}
-    return words.map(uniq)
-
-
 def porter_stem(words: Column | str) -> Column:
     """Porter stem of each (lower-case) word, through a vectorised UDF; each distinct
-    word of an Arrow batch is stemmed once."""
-    return F.pandas_udf(_stem_batch, "string")(words)
+    word of an Arrow batch is stemmed once.  The batch function and the stemmer are
+    shipped to the workers by value, so they need not have this package installed."""
+
+    def stem_batch(batch: pd.Series) -> pd.Series:
+        uniq = {w: porter.stem(w) for w in batch.dropna().unique()}
+        return batch.map(uniq)
+
+    return F.pandas_udf(stem_batch, "string")(words)
 
 
 # ---------------------------------------------------------------- bill titles
