@@ -67,6 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--input", required=True)
     s.add_argument("--out", required=True)
 
+    s = sub.add_parser("retail-dedupe", help="one header per invoice number from JSON-document invoice files")
+    s.add_argument("--invoices", required=True)
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("retail-validate", help="quarantine invoice lines pointing at no invoice or stock code")
     s.add_argument("--invoices", required=True)
     s.add_argument("--lines", required=True)
@@ -106,6 +110,8 @@ def run(args: argparse.Namespace, spark: SparkSession):
         return votes.ingest_job(spark, args.input, args.out)
     if j == "votes-agreement":
         return votes.agreement_report_job(spark, args.input, args.out)
+    if j == "retail-dedupe":
+        return retail.dedupe_job(spark, args.invoices, args.out)
     if j == "retail-validate":
         inv, lines, items = retail.read_retail_documents(spark, args.invoices, args.lines, args.items)
         return retail.validate_lines_job(spark, inv, lines, items, args.passing, args.quarantine)

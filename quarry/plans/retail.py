@@ -223,6 +223,12 @@ def validate_lines_job(
     return sink_table(bad, quarantine_path)
 
 
+def dedupe_job(spark: SparkSession, invoices_path: str, output_path: str) -> DataFrame:
+    """Read invoice files (each one JSON document holding an array of records) and
+    write one header per invoice number, the earliest sent, as a table."""
+    return sink_table(dedupe_invoices(scan_json_document(spark, invoices_path, schemas.INVOICES)), output_path)
+
+
 def read_retail_documents(spark: SparkSession, invoices_path: str, lines_path: str, items_path: str):
     """Invoice, line and item files that each hold one JSON document: an array of records."""
     return (

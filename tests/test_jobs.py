@@ -10,7 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.jobs.__main__ import build_parser, run
-from quarry.plans import book_reviews, hotels, matches, movies, retail, text, votes
+from quarry.plans import book_reviews, hotels, matches, movies, retail, retail_sql, text, votes
 from quarry.sources import readers, schemas, sinks
 from tests.compare import assert_same, duck
 
@@ -157,6 +157,9 @@ def test_retail_documents_and_validation(spark, data_root, scratch):
     good = spark.read.parquet(f"{scratch}/pass")
     assert bad.count() + good.count() == lines.count()
     assert bad.count() == retail.run_invoice_lines_validate(spark, base).count()
+    args = build_parser().parse_args(["retail-dedupe", "--invoices", paths["invoices"], "--out", f"{scratch}/dedup"])
+    deduped = run(args, spark)
+    assert_same(deduped, duck(base), retail_sql.INVOICES_DEDUPE)
 
 
 def test_sink_round_trips(spark, scratch):
