@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quarry.jobs.__main__ import build_parser, run
@@ -147,10 +148,10 @@ def test_retail_documents_and_validation(spark, data_root, scratch):
     paths = {}
     for t in ("invoices", "invoice_lines", "stock_items"):
         # One JSON document per file: an array of records.
-        recs = [json.loads(x) for x in readers.read_table(spark, base, t).toJSON().collect()]
+        recs = pq.read_table(os.path.join(base, f"{t}.parquet")).to_pylist()
         paths[t] = f"{scratch}/{t}.json"
         with open(paths[t], "w", encoding="utf-8") as fh:
-            json.dump(recs, fh)
+            json.dump(recs, fh, default=lambda v: v.isoformat())
     inv, lines, items = retail.read_retail_documents(spark, paths["invoices"], paths["invoice_lines"], paths["stock_items"])
     assert inv.count() == readers.read_table(spark, base, "invoices").count()
     bad = retail.validate_lines_job(spark, inv, lines, items, f"{scratch}/pass", f"{scratch}/bad")
