@@ -161,3 +161,41 @@ def test_union_and_transpose(spark):
     assert u.count() == 3 and u.where("v is null").count() == 1
     t = reshape.transpose(spark.createDataFrame([("m", 1.0, 2.0), ("n", 3.0, 4.0)], "name string, p double, q double"), "name")
     assert t.count() == 2
+
+
+def test_role_gap_matches_brute_force(spark):
+    import random
+
+    from quarry.plans.matches import match_largest_role_gap
+
+    rnd = random.Random(5)
+    rows = []
+    # Made-up match rows: one match far larger than the others, small score ranges so
+    # gaps tie, counts that are not numerals, and roles "" and "NA".
+    for m, size in (("m1", 120), ("m2", 8), ("m3", 10), ("m4", 3)):
+        for i in range(size):
+            kill = rnd.choice(["1", "2", "3", "NA"]) if i % 7 else ""
+            rows.append((f"{rnd.randint(1, 25)}", m, rnd.choice(["0", "1"]), kill, str(rnd.randint(0, 2)), str(rnd.randint(0, 3)), rnd.choice(["0", "1", "", "NA"])))
+    cols = "summoner_id string, match_id string, winner string, kill string, death string, assist string, predicted_role string"
+    df = spark.createDataFrame(rows, cols)
+
+    def score(r):
+        try:
+            k, d, a = (int(x) for x in (r[3], r[4], r[5]))
+        except ValueError:
+            return None
+        return 2 * k + a - 3 * d
+
+    pairs = set()
+    for r1 in rows:
+        for r2 in rows:
+            if r1[1] == r2[1] and r1[6] == r2[6] and r1[2] != r2[2] and r1[0] > r2[0]:
+                s1, s2 = score(r1), score(r2)
+                if s1 is not None and s2 is not None:
+                    pairs.add((r1[1], r1[6], r1[0], r2[0], abs(s1 - s2)))
+    best = {}
+    for m, _, _, _, g in pairs:
+        best[m] = max(best.get(m, g), g)
+    expected = sorted((m, role, g, p1, p2) for m, role, p1, p2, g in pairs if g == best[m])
+    got = sorted(tuple(r) for r in match_largest_role_gap(df).collect())
+    assert got == expected
