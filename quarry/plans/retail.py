@@ -100,16 +100,21 @@ def shipped_invoices(invoices: DataFrame) -> DataFrame:
     return dedupe_invoices(invoices).where(is_shipped("invoice_no"))
 
 
-def matched_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
+def matched_lines(lines: DataFrame, items: DataFrame, null_safe: bool = False) -> DataFrame:
     """Lines of shipped invoice numbers joined to every catalogue row with the same
-    stock-code core."""
+    stock-code core.  Codes without a core match nothing, and are dropped before the
+    shuffle; ``null_safe=True`` instead matches every core-less line with every
+    core-less catalogue row (all on one key, so one task does that product)."""
     l = lines.where(is_shipped("invoice_no")).withColumn("stock_core", stock_core("stock_code"))
     i = items.select(
         stock_core("stock_code").alias("stock_core"),
         F.col("description"),
         F.col("unit_price"),
-    ).where(F.col("stock_core").isNotNull())
-    return l.where(F.col("stock_core").isNotNull()).join(i, "stock_core", "inner")
+    )
+    if not null_safe:
+        return l.where(F.col("stock_core").isNotNull()).join(i.where(F.col("stock_core").isNotNull()), "stock_core", "inner")
+    i = i.withColumnRenamed("stock_core", "_item_core")
+    return l.join(i, l["stock_core"].eqNullSafe(i["_item_core"]), "inner").drop("_item_core")
 
 
 def revenue_lines(invoices: DataFrame, lines: DataFrame, items: DataFrame, markup: float = 1.3) -> DataFrame:
@@ -138,14 +143,14 @@ def top_invoice_quantity(invoices: DataFrame, lines: DataFrame, k: int = 10) ->
     return means.orderBy(F.desc("mean_quantity"), F.asc("customer_id"), F.asc("invoice_no")).limit(k)
 
 
-def top_items_sold(lines: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    m = matched_lines(lines, items).where(F.col("description").isNotNull())
+def top_items_sold(lines: DataFrame, items: DataFrame, k: int = 10, null_safe: bool = False) -> DataFrame:
+    m = matched_lines(lines, items, null_safe).where(F.col("description").isNotNull())
     sums = m.groupBy("description").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     return sums.orderBy(F.desc("total_quantity"), F.asc("description")).limit(k)
 
 
-def top_items_ordered(lines: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    m = matched_lines(lines, items)
+def top_items_ordered(lines: DataFrame, items: DataFrame, k: int = 10, null_safe: bool = False) -> DataFrame:
+    m = matched_lines(lines, items, null_safe)
     counts = m.groupBy("stock_core").agg(F.count("*").alias("n_lines"))
     return counts.orderBy(F.desc("n_lines"), F.asc("stock_core")).limit(k)
 

@@ -87,15 +87,18 @@ def html_infobox_field(pages: DataFrame, css_class: str = "infobox vcard", row:
     return pages.select("page_id", _infobox_udf(css_class, row, tag)("html").alias("value"))
 
 
-def html_headings(pages: DataFrame) -> DataFrame:
-    """Text of the first span of each ``h2`` that has one, in page order."""
-    return pages.select("page_id", _headings("html").alias("headings"))
-
-
-def html_key_values(pages: DataFrame, css_class: str = "toccolours") -> DataFrame:
-    """Key-value map of a classed table (later rows win for a repeated key)."""
-    entries = _key_values_udf(css_class)("html")
-    return pages.select("page_id", F.map_from_entries(entries).alias("pairs"))
+def html_headings(pages: DataFrame, as_json: bool = False) -> DataFrame:
+    """Text of the first span of each ``h2`` that has one, in page order; an array, or
+    JSON text with ``as_json``."""
+    h = _headings("html")
+    return pages.select("page_id", (F.to_json(h) if as_json else h).alias("headings"))
+
+
+def html_key_values(pages: DataFrame, css_class: str = "toccolours", as_json: bool = False) -> DataFrame:
+    """Key-value map of a classed table (later rows win for a repeated key); a map, or
+    JSON text with ``as_json``."""
+    pairs = F.map_from_entries(_key_values_udf(css_class)("html"))
+    return pages.select("page_id", (F.to_json(pairs) if as_json else pairs).alias("pairs"))
 
 
 def html_tables(pages: DataFrame) -> DataFrame:

@@ -174,3 +174,23 @@ def test_votes_majorities(spark):
     assert monthly["2020-02"] == (0.0, 0.5, 0.0, 0.5)
     flags = {r.label: (r.n_majority, r.share_flagged) for r in votes.flag_share(df).collect()}
     assert flags == {"supports": (1, 1.0), "opposes": (1, 0.0), "neutral": (0, None)}
+
+
+def test_options_for_other_readings(spark):
+    from quarry.plans import catalogs, web
+
+    lines = spark.createDataFrame([("1", "POST", 2), ("2", "12345", 1)], "invoice_no string, stock_code string, quantity long")
+    items = spark.createDataFrame([("DOT", "FEE", 1.0), ("12345", "MUG", 2.0)], "stock_code string, description string, unit_price double")
+    default = {r.description for r in retail.top_items_sold(lines, items).collect()}
+    null_safe = {r.description for r in retail.top_items_sold(lines, items, null_safe=True).collect()}
+    assert default == {"MUG"} and null_safe == {"MUG", "FEE"}
+    titles = spark.createDataFrame([("t1", "1999", "142", "Action,Sci-Fi,War")], "tconst string, startYear string, runtimeMinutes string, genres string")
+    ratings = spark.createDataFrame([("t1", 7.0, 10)], "tconst string, averageRating double, numVotes long")
+    intended = catalogs.titles_genre_rows(titles, ratings).collect()
+    assert sorted(r.genre for r in intended) == ["Action", "Sci-Fi", "War"] and intended[0].runtime == 142
+    narrow = catalogs.titles_genre_rows(titles, ratings, r"\d", r"[A-Za-z,]+").collect()
+    assert sorted(r.genre for r in narrow) == ["Action", "Sci"] and narrow[0].runtime == 1
+    page = "<h2><span>A</span></h2><table class='toccolours'><tr><td>k</td></tr><tr><td>x</td><td>1</td></tr></table>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert web.html_headings(pages, as_json=True).first().headings == '["A"]'
+    assert web.html_key_values(pages, as_json=True).first().pairs == '{"x":"1"}'
