@@ -199,3 +199,40 @@ def test_role_gap_matches_brute_force(spark):
     expected = sorted((m, role, g, p1, p2) for m, role, p1, p2, g in pairs if g == best[m])
     got = sorted(tuple(r) for r in match_largest_role_gap(df).collect())
     assert got == expected
+
+
+def test_simple_wrappers(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [("a", 1, 2.0, dt.datetime(2024, 1, 1, 23, 0)), ("a", 2, None, dt.datetime(2024, 1, 2, 1, 0)),
+         ("b", 3, 4.0, dt.datetime(2024, 1, 3)), (None, 4, 1.0, dt.datetime(2024, 1, 3, 5))],
+        "g string, n int, w double, ts timestamp_ntz",
+    )
+    assert clean.select_columns(df, positions=[1, 0]).columns == ["n", "g"]
+    assert clean.select_columns(df, sort_names=True).columns == ["g", "n", "ts", "w"]
+    assert clean.rename_columns(df, {"g": "group"}).columns[0] == "group"
+    assert clean.derive_column(df, "one", 1, position=0).columns[0] == "one"
+    label = clean.case_when([(F.col("n") < 2, "low"), (F.col("n") < 4, "mid")], "high")
+    assert [r.l for r in df.select(label.alias("l")).orderBy("l").collect()] == ["high", "low", "mid", "mid"]
+    assert clean.filter_rows(df, "n > 2").count() == 2
+    # A date bound covers its whole day.
+    assert clean.filter_between(df, "ts", "2024-01-01", "2024-01-02", as_date=True).count() == 2
+    assert clean.distinct_rows(df, ["g"]).count() == 3
+    typed = clean.drop_malformed(spark.createDataFrame([("1",), ("x",), (None,)], "v string"), {"v": "int"})
+    assert [r.v for r in typed.collect()] == [1]
+    assert stats.agg_global(df, [F.count("*").alias("c")]).first().c == 4
+    grouped = {r.g: r.s for r in stats.agg_grouped(df, ["g"], [F.sum("n").alias("s")]).collect()}
+    assert grouped == {"a": 3, "b": 3, None: 4}
+    assert None not in {r.g for r in stats.agg_grouped(df, ["g"], [F.sum("n").alias("s")], drop_null_keys=True).collect()}
+    assert [r.g for r in stats.agg_having(df, ["g"], [F.count("*").alias("c")], "c > 1").collect()] == ["a"]
+    vc = stats.value_counts(df, "g").collect()
+    assert (vc[0].g, vc[0].n) == ("a", 2)
+    share = {r.g: r.share for r in stats.share_where(df, ["g"], F.col("w") > 1).collect()}
+    assert share == {"a": 0.5, "b": 1.0, None: 0.0}
+    wm = {r.g: r.mean for r in stats.weighted_mean(df, ["g"], "n", "w").collect()}
+    assert wm["a"] == 1.0 and wm["b"] == 3.0
+    assert [r.n for r in rank.sort_rows(df, [("w", "desc"), ("n", "asc")]).collect()] == [3, 1, 4, 2]
+    assert [r.n for r in rank.top_k(df, 2, [F.desc("n")]).collect()] == [4, 3]
+    other = spark.createDataFrame([(1, "x"), (9, "y")], "n int, tag string")
+    assert relate.concat_columns(df.select("n"), other, "n").count() == 5
