@@ -236,3 +236,20 @@ def test_simple_wrappers(spark):
     assert [r.n for r in rank.top_k(df, 2, [F.desc("n")]).collect()] == [4, 3]
     other = spark.createDataFrame([(1, "x"), (9, "y")], "n int, tag string")
     assert relate.concat_columns(df.select("n"), other, "n").count() == 5
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from quarry.operators.reshape import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    # Made-up values with many repeats, a long tail and NULLs.
+    vals = [float(v) for v in rng.integers(0, 50, 500)] + [float(v) for v in rng.normal(1000, 300, 300)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    probs = [0.0, 0.1, 0.2, 1 / 3, 0.5, 2 / 3, 0.9, 1.0]
+    expected = df.agg(F.percentile("x", probs).alias("q")).first().q
+    for parts in (1, 3, 16):
+        got = exact_quantiles(df, "x", probs, partitions=parts)
+        assert got == pytest.approx(expected, rel=1e-12)
+    assert exact_quantiles(df.where("x is null"), "x", [0.5]) is None
+    one = spark.createDataFrame([(4.0,)], "x double")
+    assert exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
