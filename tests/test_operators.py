@@ -247,9 +247,12 @@ def test_exact_quantiles_match_percentile(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
     probs = [0.0, 0.1, 0.2, 1 / 3, 0.5, 2 / 3, 0.9, 1.0]
     expected = df.agg(F.percentile("x", probs).alias("q")).first().q
+    assert exact_quantiles(df, "x", probs) == pytest.approx(expected, rel=1e-12)
+    # Forced onto the distributed selection, with slices of different sizes.
     for parts in (1, 3, 16):
-        got = exact_quantiles(df, "x", probs, partitions=parts)
+        got = exact_quantiles(df, "x", probs, partitions=parts, max_single_task_values=0)
         assert got == pytest.approx(expected, rel=1e-12)
     assert exact_quantiles(df.where("x is null"), "x", [0.5]) is None
     one = spark.createDataFrame([(4.0,)], "x double")
     assert exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
+    assert exact_quantiles(one, "x", [0.0, 0.5, 1.0], max_single_task_values=0) == [4.0, 4.0, 4.0]
