@@ -32,9 +32,20 @@ def scan_csv(
     null_value: str | None = None,
     mode: str = "PERMISSIVE",
     multiline: bool = False,
+    dates: dict[str, str] | None = None,
 ) -> DataFrame:
     """Headered CSV with doubled-quote escaping.  Without a schema every column is text,
-    as the file stores it.  ``PERMISSIVE`` keeps short rows, padding them with NULLs."""
+    as the file stores it.  ``PERMISSIVE`` keeps short rows, padding them with NULLs.
+    ``dates`` maps text columns to a datetime pattern (``yyyy-MM-dd HH:mm``); they are
+    parsed into zone-less timestamps, unparsable text becoming NULL."""
+    df = _read_csv(spark, path, schema, sep, header, null_value, mode, multiline)
+    for name, fmt in (dates or {}).items():
+        parsed = F.try_to_timestamp(F.col(name).cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+        df = df.withColumn(name, parsed)
+    return df
+
+
+def _read_csv(spark, path, schema, sep, header, null_value, mode, multiline) -> DataFrame:
     reader = (
         spark.read.option("header", header)
         .option("sep", sep)

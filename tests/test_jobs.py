@@ -196,3 +196,15 @@ def test_sink_round_trips(spark, scratch):
     assert sorted((r.row, r.A, r.B) for r in cols.collect()) == [("0", 1.0, 3.0), ("1", 2.0, 4.0)]
     fields = readers.scan_text_fields(spark.createDataFrame([("a\tb\tc",), ("x",)], "line string"), "\t", {"first": 0, "last": -1})
     assert [(r.n_fields, r.first, r.last) for r in fields.collect()] == [(3, "a", "c"), (1, "x", "x")]
+
+
+def test_csv_dates(spark, scratch):
+    path = f"{scratch}/dates.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("id,at\n1,2024-03-05 07:30\n2,not a date\n3,\n")
+    df = readers.scan_csv(spark, path, dates={"at": "yyyy-MM-dd HH:mm"})
+    got = {r.id: r.at for r in df.collect()}
+    import datetime as dt
+
+    assert got == {"1": dt.datetime(2024, 3, 5, 7, 30), "2": None, "3": None}
+    assert dict(df.dtypes)["at"] == "timestamp_ntz"
