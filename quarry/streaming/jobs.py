@@ -97,8 +97,9 @@ def hotel_rating_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger)
-    run_into_keyed_table(hotel_rating_updates(reviews), ["offering_id"], table_path, checkpoint_path, trigger=trigger)
-    return keyed_table.read(spark, table_path, ["offering_id"])
+    updates = hotel_rating_updates(reviews)
+    run_into_keyed_table(updates, ["offering_id"], table_path, checkpoint_path, trigger=trigger)
+    return keyed_table.read(spark, table_path, ["offering_id"], updates.schema)
 
 
 def hotel_monthly_updates(reviews: DataFrame, lateness: str = "3650 days") -> DataFrame:
@@ -126,8 +127,9 @@ def hotel_rating_windowed_stream(
 ) -> DataFrame:
     """Columns: ``offering_id, month (date of the month's first day), n_reviews, n_rated, avg_rating``."""
     reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger)
-    run_into_keyed_table(hotel_monthly_updates(reviews, lateness), ["offering_id", "month"], table_path, checkpoint_path, trigger=trigger)
-    out = keyed_table.read(spark, table_path, ["offering_id", "month"])
+    updates = hotel_monthly_updates(reviews, lateness)
+    run_into_keyed_table(updates, ["offering_id", "month"], table_path, checkpoint_path, trigger=trigger)
+    out = keyed_table.read(spark, table_path, ["offering_id", "month"], updates.schema)
     return out.withColumn("month", F.to_date("month"))
 
 
@@ -153,7 +155,7 @@ def review_upsert(
     if trigger.get("availableNow"):
         query.awaitTermination()
     columns = [f.name for f in schemas.HOTEL_REVIEWS.fields]
-    return keyed_table.read(spark, table_path, ["id"]).select(*columns)
+    return keyed_table.read(spark, table_path, ["id"], schemas.HOTEL_REVIEWS).select(*columns)
 
 
 # ---------------------------------------------------------------- matches
@@ -175,8 +177,9 @@ def match_player_stream_totals(
     spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     matches = read_stream(spark, source, schemas.MATCH_PLAYERS, max_files_per_trigger=max_files_per_trigger)
-    run_into_keyed_table(player_total_updates(matches), ["summoner_id"], table_path, checkpoint_path, trigger=trigger)
-    return keyed_table.read(spark, table_path, ["summoner_id"])
+    updates = player_total_updates(matches)
+    run_into_keyed_table(updates, ["summoner_id"], table_path, checkpoint_path, trigger=trigger)
+    return keyed_table.read(spark, table_path, ["summoner_id"], updates.schema)
 
 
 # ---------------------------------------------------------------- posts
@@ -193,8 +196,9 @@ def tag_daily_average_stream(
 ) -> DataFrame:
     """The per-(date, tag) two-decimal mean upvotes, kept current as lines arrive."""
     lines = read_stream(spark, source, schemas.LINES, max_files_per_trigger=max_files_per_trigger)
-    run_into_keyed_table(tag_sum_updates(lines), ["post_date", "tag"], table_path, checkpoint_path, trigger=trigger)
-    sums = keyed_table.read(spark, table_path, ["post_date", "tag"])
+    updates = tag_sum_updates(lines)
+    run_into_keyed_table(updates, ["post_date", "tag"], table_path, checkpoint_path, trigger=trigger)
+    sums = keyed_table.read(spark, table_path, ["post_date", "tag"], updates.schema)
     mean = F.col("upvote_sum").cast("double") / F.col("n").cast("double")
     return sums.select("post_date", "tag", round_half_even_2(mean).alias("avg_upvotes"))
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COL = "batch_id"
 
@@ -34,9 +35,12 @@ def exists(spark: SparkSession, table_path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def read(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+def read(spark: SparkSession, table_path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """The current table: per key, the row from the latest batch that wrote it.
-    Resolved with a ``max_by`` aggregate, which combines map-side."""
+    Resolved with a ``max_by`` aggregate, which combines map-side.  Before the first
+    batch the table is empty (with ``schema``, when given)."""
+    if schema is not None and not exists(spark, table_path):
+        return spark.createDataFrame([], schema)
     raw = spark.read.parquet(table_path)
     values = [c for c in raw.columns if c not in keys and c != BATCH_COL]
     latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))

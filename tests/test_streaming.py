@@ -114,3 +114,10 @@ def test_export_by_year_round_trip(spark, data_root, scratch):
     # A second export replaces the first.
     hotels.export_by_year(reviews, f"{scratch}/export")
     assert hotels.read_year_export(spark, f"{scratch}/export").count() == n
+
+
+def test_streams_over_an_empty_folder(spark, scratch):
+    source = f"{scratch}/empty"
+    os.makedirs(source)
+    out = jobs.hotel_rating_stream(spark, source, f"{scratch}/t", f"{scratch}/ck")
+    assert out.count() == 0 and out.columns == ["offering_id", "n_reviews", "n_rated", "avg_rating"]
