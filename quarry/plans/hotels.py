@@ -291,3 +291,57 @@ def upscale_localities_normalized(hotels: DataFrame, reviews: DataFrame, min_cla
 
 def run_hotels_upscale_localities_normalized(spark, base):
     return upscale_localities_normalized(*_hr(spark, base))
+
+
+# Lateness buckets of a review behind the newest review that arrived before it:
+# (label, upper bound in days, inclusive); a review not behind anything is on time.
+LATENESS_BUCKETS = [
+    ("up_to_1_day", 1),
+    ("up_to_7_days", 7),
+    ("up_to_30_days", 30),
+    ("up_to_365_days", 365),
+    ("over_365_days", None),
+]
+
+
+def review_lateness(reviews: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """How late reviews arrive: each review's lag behind the newest review date that
+    arrived before it, bucketed, to choose a stream's lateness horizon.  Arrival order
+    is the scan order of the files (path, then row position), so ``reviews`` must come
+    straight from a file scan.  Columns: ``lateness_bucket, n_reviews, max_late_days``
+    (``on_time`` first, every bucket listed).
+
+    The running maximum over arrival order is a distributed prefix scan: rows are cut
+    into chunks of ``chunk_rows`` consecutive positions; each chunk's maximum is an
+    aggregate, the maxima of earlier chunks come from a window over the chunk table
+    (one row per chunk), and the maximum of earlier rows in the same chunk from a
+    window inside the chunk, so no task holds more than one chunk of rows.
+    """
+    from pyspark.sql import Window
+
+    r = reviews.select(
+        "date",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("pos"),
+    ).withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk_rows)))
+    chunks = r.groupBy("file", "chunk").agg(F.max("date").alias("chunk_max"))
+    earlier_chunks = Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("file", "chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))
+    earlier_rows = Window.partitionBy("file", "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    rows = r.withColumn("before_row", F.max("date").over(earlier_rows)).join(chunks, ["file", "chunk"])
+    newest = F.greatest("before_chunk", "before_row")
+    late_days = F.when(F.col("date") < newest, F.timestamp_diff("MICROSECOND", F.col("date"), newest) / F.lit(86400e6))
+    bucket = F.when(late_days.isNull(), F.lit("on_time"))
+    for label, days in LATENESS_BUCKETS:
+        bucket = bucket.when(late_days <= F.lit(days), F.lit(label)) if days is not None else bucket.otherwise(F.lit(label))
+    counted = rows.select(bucket.alias("lateness_bucket"), late_days.alias("late_days")).groupBy("lateness_bucket").agg(
+        F.count("*").alias("n_reviews"), F.max("late_days").alias("max_late_days")
+    )
+    order = ["on_time"] + [label for label, _ in LATENESS_BUCKETS]
+    spine = reviews.sparkSession.createDataFrame([(i, b) for i, b in enumerate(order)], "ord int, lateness_bucket string")
+    out = spine.join(counted, "lateness_bucket", "left").orderBy("ord")
+    return out.select("lateness_bucket", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "max_late_days")
+
+
+def run_hotel_review_lateness(spark, base):
+    return review_lateness(read_table(spark, base, "hotel_reviews"))

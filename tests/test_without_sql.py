@@ -10,6 +10,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -161,3 +162,27 @@ def test_titles_and_links_on_pages(spark, data_root):
         assert links[p["page_id"]] == 0
     other = web.html_link_counts(spark.read.parquet(os.path.join(base, "pages.parquet")), "^/[a-z]").collect()
     assert sum(r.n_links for r in other) > 0
+
+
+def test_review_lateness_matches_duckdb(spark, base):
+    path = os.path.join(base, "hotel_reviews.parquet")
+    sql = f"""
+    WITH r AS (
+        SELECT date, max(date) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM read_parquet('{path}', file_row_number = true)
+    ),
+    d AS (SELECT CASE WHEN date < newest THEN (epoch_us(newest) - epoch_us(date)) / 86400e6 END AS late FROM r)
+    SELECT CASE WHEN late IS NULL THEN 'on_time' WHEN late <= 1 THEN 'up_to_1_day' WHEN late <= 7 THEN 'up_to_7_days'
+                WHEN late <= 30 THEN 'up_to_30_days' WHEN late <= 365 THEN 'up_to_365_days' ELSE 'over_365_days' END AS b,
+           count(*) AS n, max(late) AS m
+    FROM d GROUP BY 1"""
+    expected = {b: (n, m) for b, n, m in duckdb.sql(sql).fetchall()}
+    reviews = spark.read.parquet(path)
+    # Small chunks so the scan crosses many chunk borders.
+    for chunk in (37, 100_000):
+        got = hotels.review_lateness(reviews, chunk_rows=chunk).collect()
+        assert [r.lateness_bucket for r in got][0] == "on_time" and len(got) == 6
+        for r in got:
+            n, m = expected.get(r.lateness_bucket, (0, None))
+            assert r.n_reviews == n
+            assert (r.max_late_days is None and m is None) or math.isclose(r.max_late_days, m, rel_tol=1e-12)
