@@ -308,7 +308,7 @@ def review_lateness(reviews: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """How late reviews arrive: each review's lag behind the newest review date that
     arrived before it, bucketed, to choose a stream's lateness horizon.  Arrival order
     is the scan order of the files (path, then row position), so ``reviews`` must come
-    straight from a file scan.  Columns: ``lateness_bucket, n_reviews, max_late_days``
+    straight from a Parquet scan (which exposes each row's position).  Columns: ``lateness_bucket, n_reviews, max_late_days``
     (``on_time`` first, every bucket listed).
 
     The running maximum over arrival order is a distributed prefix scan: rows are cut
