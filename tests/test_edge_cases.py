@@ -194,3 +194,31 @@ def test_options_for_other_readings(spark):
     pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
     assert web.html_headings(pages, as_json=True).first().headings == '["A"]'
     assert web.html_key_values(pages, as_json=True).first().pairs == '{"x":"1"}'
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import os
+
+    from quarry.plans import book_reviews_sql, hotels_sql, matches_sql, votes_sql
+    from quarry.streaming import jobs
+    from tests.compare import assert_same, duck
+
+    base = os.path.join(data_root, "odd")
+    cases = [
+        (matches.run_match_players_ingest, matches_sql.MATCH_PLAYERS_INGEST),
+        (book_reviews.run_book_reviews_ingest, book_reviews_sql.BOOK_REVIEWS_INGEST),
+        (votes.run_crowd_votes_ingest, votes_sql.CROWD_VOTES_INGEST),
+        (hotels.run_hotel_daily_review_counts, hotels_sql.DAILY_REVIEW_COUNTS),
+        (hotels.run_hotel_reviews_export_by_year, hotels_sql.EXPORT_BY_YEAR),
+    ]
+    monthly = """SELECT offering_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_reviews,
+                        count(ratings_overall) AS n_rated, avg(ratings_overall) AS avg_rating
+                 FROM (SELECT DISTINCT * FROM hotel_reviews) GROUP BY 1, 2"""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for run, sql in cases:
+            assert_same(run(spark, base), duck(base), sql)
+        assert_same(jobs.run_hotel_rating_windowed_stream(spark, base), duck(base), monthly)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
