@@ -43,9 +43,19 @@ def read_stream(
     schema: T.StructType,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A file stream over a folder (new files are picked up as they land) or over one
-    file.  ``max_files_per_trigger`` bounds the size of each micro-batch."""
+    file.  ``max_files_per_trigger`` bounds the size of each micro-batch.
+
+    ``state_partitions`` sets how many partitions the query's state is split into (it
+    is fixed in the checkpoint when the query first starts).  It is applied in a child
+    session (``newSession``) that shares the cluster, so the caller's own settings are
+    left as they are; without it the session's ``spark.sql.shuffle.partitions`` is used.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     if _is_file(spark, path):
         path = posixpath.join(posixpath.dirname(path), "{" + posixpath.basename(path) + "}")
     reader = spark.readStream.schema(schema).format(fmt)
@@ -94,9 +104,9 @@ def hotel_rating_updates(reviews: DataFrame) -> DataFrame:
 
 
 def hotel_rating_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None
 ) -> DataFrame:
-    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger)
+    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
     updates = hotel_rating_updates(reviews)
     run_into_keyed_table(updates, ["offering_id"], table_path, checkpoint_path, trigger=trigger)
     return keyed_table.read(spark, table_path, ["offering_id"], updates.schema)
@@ -124,9 +134,10 @@ def hotel_rating_windowed_stream(
     lateness: str = "3650 days",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Columns: ``offering_id, month (date of the month's first day), n_reviews, n_rated, avg_rating``."""
-    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger)
+    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
     updates = hotel_monthly_updates(reviews, lateness)
     run_into_keyed_table(updates, ["offering_id", "month"], table_path, checkpoint_path, trigger=trigger)
     out = keyed_table.read(spark, table_path, ["offering_id", "month"], updates.schema)
@@ -134,13 +145,13 @@ def hotel_rating_windowed_stream(
 
 
 def review_upsert(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None
 ) -> DataFrame:
     """Merge arriving review batches into a table keyed by review id: a new id is
     inserted, a known id replaced by the incoming row.  Progress lives in the
     checkpoint and batch writes are idempotent, so reruns and restarts converge on the
     same table."""
-    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger)
+    reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
 
     def one_per_id(batch: DataFrame) -> DataFrame:
         cols = [c for c in batch.columns if c != "id"]
@@ -174,9 +185,9 @@ def player_total_updates(matches: DataFrame) -> DataFrame:
 
 
 def match_player_stream_totals(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None
 ) -> DataFrame:
-    matches = read_stream(spark, source, schemas.MATCH_PLAYERS, max_files_per_trigger=max_files_per_trigger)
+    matches = read_stream(spark, source, schemas.MATCH_PLAYERS, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
     updates = player_total_updates(matches)
     run_into_keyed_table(updates, ["summoner_id"], table_path, checkpoint_path, trigger=trigger)
     return keyed_table.read(spark, table_path, ["summoner_id"], updates.schema)
@@ -192,10 +203,10 @@ def tag_sum_updates(lines: DataFrame) -> DataFrame:
 
 
 def tag_daily_average_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None
 ) -> DataFrame:
     """The per-(date, tag) two-decimal mean upvotes, kept current as lines arrive."""
-    lines = read_stream(spark, source, schemas.LINES, max_files_per_trigger=max_files_per_trigger)
+    lines = read_stream(spark, source, schemas.LINES, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
     updates = tag_sum_updates(lines)
     run_into_keyed_table(updates, ["post_date", "tag"], table_path, checkpoint_path, trigger=trigger)
     sums = keyed_table.read(spark, table_path, ["post_date", "tag"], updates.schema)
@@ -209,11 +220,23 @@ def tag_daily_average_stream(
 # shared checkpoint folder.
 
 
+def state_partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 * 1024 * 1024, most: int = 4096) -> int:
+    """State partitions for a stream over ``path``: one per ``bytes_per_partition`` of
+    input already on disk (at least 1, at most ``most``)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    size = p.getFileSystem(conf).getContentSummary(p).getLength()
+    return max(1, min(most, -(-int(size) // bytes_per_partition)))
+
+
 def _run(spark: SparkSession, base: str, table: str, job, name: str) -> DataFrame:
     from quarry.session import work_path
 
     work = work_path(spark, name)
-    return job(spark, posixpath.join(base, f"{table}.parquet"), f"{work}/table", f"{work}/checkpoint")
+    source = posixpath.join(base, f"{table}.parquet")
+    parts = state_partitions_for(spark, source)
+    return job(spark, source, f"{work}/table", f"{work}/checkpoint", state_partitions=parts)
 
 
 def run_hotel_rating_stream(spark, base):
