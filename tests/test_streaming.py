@@ -121,3 +121,14 @@ def test_streams_over_an_empty_folder(spark, scratch):
     os.makedirs(source)
     out = jobs.hotel_rating_stream(spark, source, f"{scratch}/t", f"{scratch}/ck")
     assert out.count() == 0 and out.columns == ["offering_id", "n_reviews", "n_rated", "avg_rating"]
+
+
+def test_state_partitions_leave_session_settings_alone(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = jobs.hotel_rating_stream(spark, f"{base}/hotel_reviews.parquet", f"{scratch}/t", f"{scratch}/ck", state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    sql = """SELECT offering_id, count(*) AS n_reviews, count(ratings_overall) AS n_rated, avg(ratings_overall) AS avg_rating
+             FROM (SELECT DISTINCT * FROM hotel_reviews) GROUP BY 1"""
+    assert_same(out, duck(base), sql)
+    assert jobs.state_partitions_for(spark, f"{base}/hotel_reviews.parquet") == 1
