@@ -28,6 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--reviews", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--which", default="by_rating", choices=["by_rating", "upscale_localities", "helpful_ratings"])
+    s.add_argument("--parts", action="store_true", help="write ordered part files in parallel instead of one file")
 
     s = sub.add_parser("hotel-ingest", help="validate reviews into a clean table and a quarantine table")
     s.add_argument("--hotels", required=True)
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s.add_argument("--which", default="scores", choices=["scores", "normalized", "role_gap"])
     s.add_argument("--min-matches", type=int, default=10)
+    s.add_argument("--parts", action="store_true", help="write ordered part files in parallel instead of one file")
 
     s = sub.add_parser("match-ingest", help="type and validate the match CSV")
     s.add_argument("--input", required=True)
@@ -50,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--input", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--min-helpful", type=float, default=0.25)
+    s.add_argument("--parts", action="store_true", help="write ordered part files in parallel instead of one file")
 
     s = sub.add_parser("book-review-ingest", help="land raw book reviews as a typed table")
     s.add_argument("--input", required=True)
@@ -93,15 +96,15 @@ def build_parser() -> argparse.ArgumentParser:
 def run(args: argparse.Namespace, spark: SparkSession):
     j = args.job
     if j == "hotel-ranking":
-        return hotels.ranking_job(spark, args.hotels, args.reviews, args.out, args.which)
+        return hotels.ranking_job(spark, args.hotels, args.reviews, args.out, args.which, not args.parts)
     if j == "hotel-ingest":
         return hotels.ingest_reviews_job(spark, args.hotels, args.reviews, args.clean, args.quarantine)
     if j == "match-report":
-        return matches.report_job(spark, args.input, args.out, args.which, args.min_matches)
+        return matches.report_job(spark, args.input, args.out, args.which, args.min_matches, not args.parts)
     if j == "match-ingest":
         return matches.ingest_job(spark, args.input, args.clean, args.quarantine)
     if j == "book-review-report":
-        return book_reviews.report_job(spark, args.input, args.out, args.min_helpful)
+        return book_reviews.report_job(spark, args.input, args.out, args.min_helpful, not args.parts)
     if j == "book-review-ingest":
         return book_reviews.ingest_job(spark, args.input, args.out)
     if j == "movies-normalize":

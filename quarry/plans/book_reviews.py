@@ -99,12 +99,16 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def report_job(spark: SparkSession, input_path: str, output_path: str, min_helpful: float = 0.25) -> str:
+def report_job(
+    spark: SparkSession, input_path: str, output_path: str, min_helpful: float = 0.25, single_file: bool = True
+) -> str:
     """Batch job: JSON Lines reviews in (declared schema), tab-separated lines
-    ``author, category, mean, total, active, inactive`` out, in report order."""
+    ``author, category, mean, total, active, inactive`` out, in report order, as one
+    file (one writing task) or, with ``single_file=False``, as ordered part files
+    written in parallel."""
     out = by_author_category(scan_jsonl(spark, input_path, schemas.BOOK_REVIEWS), min_helpful)
     cols = ["author", "category", F.format_string("%.2f", "avg_score"), "total", "active", "inactive"]
-    return sink_text(out, output_path, cols, single_file=True)
+    return sink_text(out, output_path, cols, single_file=single_file)
 
 
 def ingest_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -117,9 +117,12 @@ def ingest_reviews_job(spark: SparkSession, hotels_path: str, reviews_path: str,
 # ---------------------------------------------------------------- batch jobs
 
 
-def ranking_job(spark: SparkSession, hotels_path: str, reviews_path: str, output_path: str, which: str = "by_rating") -> str:
+def ranking_job(
+    spark: SparkSession, hotels_path: str, reviews_path: str, output_path: str, which: str = "by_rating", single_file: bool = True
+) -> str:
     """Batch job: read hotels and reviews as JSON Lines with declared schemas and write
-    one ranking as a single tab-separated file with a header, in ranking order."""
+    one ranking as a single tab-separated file with a header, in ranking order (or,
+    with ``single_file=False``, as ordered part files written in parallel)."""
     hotels = scan_jsonl(spark, hotels_path, schemas.HOTELS)
     reviews = scan_jsonl(spark, reviews_path, schemas.HOTEL_REVIEWS)
     build = {
@@ -127,7 +130,7 @@ def ranking_job(spark: SparkSession, hotels_path: str, reviews_path: str, output
         "upscale_localities": hotels_upscale_localities,
         "helpful_ratings": hotels_helpful_ratings,
     }[which]
-    return sink_csv(build(hotels, reviews), output_path, sep="\t", header=True, single_file=True)
+    return sink_csv(build(hotels, reviews), output_path, sep="\t", header=True, single_file=single_file)
 
 
 # ---------------------------------------------------------------- reconciliation and counts

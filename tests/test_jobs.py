@@ -208,3 +208,16 @@ def test_csv_dates(spark, scratch):
 
     assert got == {"1": dt.datetime(2024, 3, 5, 7, 30), "2": None, "3": None}
     assert dict(df.dtypes)["at"] == "timestamp_ntz"
+
+
+def test_ordered_part_files(spark, data_root, scratch):
+    base = _tables(data_root)
+    csv = f"{scratch}/matches_csv"
+    sinks.sink_csv(readers.read_table(spark, base, "match_players"), csv)
+    out = f"{scratch}/scores"
+    args = build_parser().parse_args(["match-report", "--input", csv, "--out", out, "--parts"])
+    run(args, spark)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = [x for f in parts for x in open(f"{out}/{f}", encoding="utf-8").read().splitlines()]
+    expected = matches.run_match_scores(spark, base).collect()
+    assert [x.split("\t")[:2] for x in lines] == [[e.summoner_id, e.match_id] for e in expected]
