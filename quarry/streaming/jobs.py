@@ -50,11 +50,16 @@ def read_stream(
 
     ``state_partitions`` sets how many partitions the query's state is split into (it
     is fixed in the checkpoint when the query first starts).  It is applied in a child
-    session (``newSession``) that shares the cluster, so the caller's own settings are
-    left as they are; without it the session's ``spark.sql.shuffle.partitions`` is used.
+    session (``newSession``, carrying over the caller's other settings) that shares the
+    cluster, so the caller's own session is left as it is; without it the session's
+    ``spark.sql.shuffle.partitions`` is used.
     """
     if state_partitions:
-        spark = spark.newSession()
+        parent = spark
+        spark = parent.newSession()
+        for key, value in parent.conf.getAll.items():
+            if parent.conf.isModifiable(key):
+                spark.conf.set(key, value)
         spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     if _is_file(spark, path):
         path = posixpath.join(posixpath.dirname(path), "{" + posixpath.basename(path) + "}")
@@ -117,7 +122,10 @@ def hotel_monthly_updates(reviews: DataFrame, lateness: str = "3650 days") -> Da
     The month start is the event time: reviews arriving more than ``lateness`` behind
     the latest month seen are dropped, and state of months older than that is
     released.  Review ids are de-duplicated within the same horizon."""
-    r = reviews.withColumn("month", F.date_trunc("month", F.col("date")).cast("timestamp"))
+    # Event time is the month's first midnight as an instant, built from the day number
+    # so the session time zone plays no part (watermarks need a zoned timestamp).
+    first_day = F.make_date(F.year("date"), F.month("date"), F.lit(1))
+    r = reviews.withColumn("month", F.timestamp_seconds(F.unix_date(first_day).cast("bigint") * F.lit(86400)))
     r = r.withWatermark("month", lateness).dropDuplicatesWithinWatermark(["id"])
     return r.groupBy("offering_id", "month").agg(
         F.count("*").alias("n_reviews"),
@@ -141,7 +149,7 @@ def hotel_rating_windowed_stream(
     updates = hotel_monthly_updates(reviews, lateness)
     run_into_keyed_table(updates, ["offering_id", "month"], table_path, checkpoint_path, trigger=trigger)
     out = keyed_table.read(spark, table_path, ["offering_id", "month"], updates.schema)
-    return out.withColumn("month", F.to_date("month"))
+    return out.withColumn("month", F.date_from_unix_date(F.floor(F.unix_seconds("month") / F.lit(86400)).cast("int")))
 
 
 def review_upsert(
