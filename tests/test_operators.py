@@ -256,3 +256,19 @@ def test_exact_quantiles_match_percentile(spark):
     one = spark.createDataFrame([(4.0,)], "x double")
     assert exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
     assert exact_quantiles(one, "x", [0.0, 0.5, 1.0], max_single_task_values=0) == [4.0, 4.0, 4.0]
+
+
+def test_fit_edges_for_several_columns(spark):
+    from quarry.operators.reshape import fit_quantile_edges, fit_quantile_edges_many
+
+    rng = np.random.default_rng(2)
+    pdf = pd.DataFrame({"a": rng.normal(size=300), "b": rng.integers(0, 9, 300).astype(float)})
+    pdf.loc[::11, "a"] = None
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None))
+    many = fit_quantile_edges_many(df, ["a", "b"], 3)
+    for c in ("a", "b"):
+        assert many[c] == pytest.approx(fit_quantile_edges(df, c, 3), rel=1e-12)
+    forced = fit_quantile_edges_many(df, ["a", "b"], 3, max_single_task_values=0)
+    assert forced["a"] == pytest.approx(many["a"], rel=1e-12) and forced["b"] == pytest.approx(many["b"], rel=1e-12)
+    empty = fit_quantile_edges_many(df.where("a is null"), ["a"], 3)
+    assert empty == {"a": None}
