@@ -13,7 +13,7 @@ from quarry.sources.readers import (
     scan_text_lines,
     scan_tsv,
 )
-from quarry.sources.sinks import sink_csv, sink_json, sink_table, sink_text, sql_query
+from quarry.sources.sinks import sink_bucketed_table, sink_csv, sink_json, sink_table, sink_text, sql_query
 
 __all__ = [
     "date_range",
@@ -26,6 +26,7 @@ __all__ = [
     "scan_text_fields",
     "scan_text_lines",
     "scan_tsv",
+    "sink_bucketed_table",
     "sink_csv",
     "sink_json",
     "sink_table",

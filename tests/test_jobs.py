@@ -221,3 +221,20 @@ def test_ordered_part_files(spark, data_root, scratch):
     lines = [x for f in parts for x in open(f"{out}/{f}", encoding="utf-8").read().splitlines()]
     expected = matches.run_match_scores(spark, base).collect()
     assert [x.split("\t")[:2] for x in lines] == [[e.summoner_id, e.match_id] for e in expected]
+
+
+def test_bucketed_tables_join_without_shuffle(spark, data_root, scratch):
+    base = _tables(data_root)
+    hotels_df = readers.read_table(spark, base, "hotels").select(F.col("id").alias("hotel_id"), "hotel_class")
+    reviews = readers.read_table(spark, base, "hotel_reviews").select(F.col("offering_id").alias("hotel_id"), "ratings_overall")
+    h = sinks.sink_bucketed_table(hotels_df, "bucketed_hotels", f"{scratch}/bh", 4, ["hotel_id"])
+    r = sinks.sink_bucketed_table(reviews, "bucketed_reviews", f"{scratch}/br", 4, ["hotel_id"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = r.join(h, "hotel_id").groupBy("hotel_id").agg(F.avg("ratings_overall").alias("a"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        assert joined.count() == reviews.join(hotels_df, "hotel_id").select("hotel_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
