@@ -272,3 +272,15 @@ def test_fit_edges_for_several_columns(spark):
     assert forced["a"] == pytest.approx(many["a"], rel=1e-12) and forced["b"] == pytest.approx(many["b"], rel=1e-12)
     empty = fit_quantile_edges_many(df.where("a is null"), ["a"], 3)
     assert empty == {"a": None}
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    from quarry.operators.reshape import exact_quantiles
+
+    # Made-up column where one value holds a third of the rows.
+    vals = [7.0] * 300 + [float(i) for i in range(600)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(6)
+    probs = [0.0, 0.25, 1 / 3, 0.5, 0.75, 1.0]
+    expected = df.agg(F.percentile("x", probs).alias("q")).first().q
+    got = exact_quantiles(df, "x", probs, partitions=4, max_single_task_values=0)
+    assert got == pytest.approx(expected, rel=1e-12)
