@@ -1,11 +1,10 @@
 """Exact duplicates, found through a minimal perfect hash over digests seen before.
 
-A registry of known digests is kept as two tables.  ``leaves`` maps a small group of
-digests to the seed under which they fall on distinct slots with none left empty, and
-``slots`` holds in each slot the full digest, the document that stays for it and the
-number of its copies.  A lookup computes one slot and compares the stored bytes, so a
-digest that was never registered is always told apart; such documents are grouped among
-themselves.
+A registry of known digests is a table of small leaves.  Each leaf has the seed under which
+its digests fall on distinct slots with none left empty; a slot holds the full digest, the
+document that stays for it and the number of its copies.  A lookup computes one slot and
+compares the stored bytes, so a digest that was never registered is always told apart; such
+documents are grouped among themselves.
 """
 
 from __future__ import annotations
@@ -27,8 +26,9 @@ PRIME = 2**31 - 1
 
 
 class Registry(NamedTuple):
+    """``leaves`` has columns leaf, seed and slots, the latter in the order of the hash."""
+
     leaves: DataFrame
-    slots: DataFrame
     n_leaves: int
 
 
@@ -76,29 +76,26 @@ def _perfect_seed(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([search(x, y) for x, y in zip(a, b)])
 
 
-def _position(a: Column, b: Column, seed: Column, size: Column) -> Column:
-    return (a + seed * b) % PRIME % size
+def _slot(a: Column, b: Column, seed: Column, size: Column) -> Column:
+    return ((a + seed * b) % PRIME % size).cast("int")
 
 
 def build_registry(groups: DataFrame) -> Registry:
     """The minimal perfect hash over distinct digests, as ``group_digests`` gives them."""
     n_leaves = max(1, groups.count() // LEAF_SIZE)
-    members = groups.withColumn("leaf", F.pmod("leaf_key", F.lit(n_leaves))).groupBy("leaf").agg(
+    members = groups.groupBy(F.pmod("leaf_key", F.lit(n_leaves)).alias("leaf")).agg(
         F.collect_list(F.struct("digest", "a", "b", "keep_id", "group_size")).alias("members")
     )
-    seeded = written(
-        members.withColumn("seed", _perfect_seed(F.col("members.a"), F.col("members.b"))), "digest-registry"
-    )
-    leaves = seeded.select("leaf", "seed", F.size("members").alias("leaf_size"))
-    each = seeded.select("leaf", "seed", F.size("members").alias("leaf_size"), F.explode("members").alias("m"))
-    slots = each.select(
-        "leaf",
-        _position(F.col("m.a"), F.col("m.b"), F.col("seed"), F.col("leaf_size")).alias("slot"),
-        F.col("m.digest").alias("slot_digest"),
-        F.col("m.keep_id").alias("slot_keep_id"),
-        F.col("m.group_size").alias("slot_group_size"),
+    seeded = members.withColumn("seed", _perfect_seed(F.col("members.a"), F.col("members.b")))
+    in_order = F.array_sort(
+        F.transform(
+            "members",
+            lambda m: F.struct(
+                _slot(m.a, m.b, F.col("seed"), F.size("members")).alias("slot"), m.digest, m.keep_id, m.group_size
+            ),
+        )
     )
-    return Registry(leaves, slots, n_leaves)
+    return Registry(written(seeded.select("leaf", "seed", in_order.alias("slots")), "digest-registry"), n_leaves)
 
 
 def match_documents(digests: DataFrame, registry: Registry) -> DataFrame:
@@ -108,23 +105,22 @@ def match_documents(digests: DataFrame, registry: Registry) -> DataFrame:
     grouped among themselves.  A text whose rows all lack an id has no ``keep_id``; its rows
     are all kept.  Rows that repeat the id of the document that stays are kept with it.
     """
-    placed = (
+    slot = F.col("slots")[_slot(F.col("a"), F.col("b"), F.col("seed"), F.size("slots"))]
+    looked_up = (
         digests.withColumn("leaf", F.pmod("leaf_key", F.lit(registry.n_leaves)))
         .join(registry.leaves, "leaf", "left")
-        .withColumn("slot", _position(F.col("a"), F.col("b"), F.col("seed"), F.col("leaf_size")))
-    )
-    looked_up = placed.join(registry.slots, ["leaf", "slot"], "left").withColumn(
-        "known", F.coalesce(F.col("slot_digest") == F.col("digest"), F.lit(False))
+        .select("doc_id", "digest", "leaf_key", "a", "b", slot.alias("slot"))
+        .withColumn("known", F.coalesce(F.col("slot.digest") == F.col("digest"), F.lit(False)))
     )
     new = group_digests(looked_up.where(~F.col("known"))).select(
         F.col("digest").alias("new_digest"), F.col("keep_id").alias("new_keep_id"), F.col("group_size").alias("new_size")
     )
     joined = looked_up.join(new, ~F.col("known") & (F.col("digest") == F.col("new_digest")), "left")
-    keep_id = F.when(F.col("known"), F.col("slot_keep_id")).otherwise(F.col("new_keep_id"))
+    keep_id = F.when(F.col("known"), F.col("slot.keep_id")).otherwise(F.col("new_keep_id"))
     return joined.select(
         "doc_id",
         keep_id.alias("keep_id"),
-        F.when(F.col("known"), F.col("slot_group_size")).otherwise(F.col("new_size")).alias("group_size"),
+        F.when(F.col("known"), F.col("slot.group_size")).otherwise(F.col("new_size")).alias("group_size"),
         (keep_id.isNull() | F.coalesce(F.col("doc_id") == keep_id, F.lit(False))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         F.col("known").alias("in_registry"),

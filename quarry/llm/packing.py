@@ -31,7 +31,7 @@ END = (0).to_bytes(4, "little")
 #: The vocabulary's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space, as the split pattern reads it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No token crosses from white space into text other than by one leading space.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 CACHED = 300_000
@@ -198,7 +198,11 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFram
     return ranked.mapInArrow(place, fields)
 
 
+def default_vocabulary() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of ``folder`` packed; TOKENIZER_DIR names the folder of the vocabulary."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(read_table(spark, folder, "documents"), vocabulary)
+    """All documents of ``folder`` packed."""
+    return pack(read_table(spark, folder, "documents"), default_vocabulary())
