@@ -142,7 +142,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies; of equal texts the one with the largest doc_id stays.
     Rows without a doc_id stay."""
     dropped = find_copies(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(written(dropped, "copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(written(dropped, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

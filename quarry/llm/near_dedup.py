@@ -163,7 +163,8 @@ def confirm(docs: DataFrame, family: DataFrame) -> DataFrame:
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     group = ["component", "i", "j"]
-    sent = texts.join(placed, "doc_id").select(*group, "doc_id", "text").repartition(*group).sortWithinPartitions(*group)
+    # Members grow with the corpus, so they are merged with the texts at every size, not broadcast.
+    sent = texts.join(placed.hint("merge"), "doc_id").select(*group, "doc_id", "text").repartition(*group).sortWithinPartitions(*group)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, sets = None, [], []
@@ -213,7 +214,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near copies, the one with the smallest doc_id."""
     dropped = written(find_near_copies(docs).where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
