@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, language, packing
+from quarry.llm import exact_dedup, language, near_dedup, packing, surrogates
 from quarry.llm.base import written
 from quarry.sources import read_table
 
@@ -24,6 +24,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_dedup.drop_near_copies(docs)
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with surrogates for personal data."""
+    return surrogates.with_surrogates(docs, spark.conf.get("quarry.surrogate.key", "quarry"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of all documents."""
     return packing.pack(docs, packing.default_vocabulary())
@@ -32,6 +42,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("language", keep_identified),
     ("exact copies", drop_copies),
+    ("near copies", drop_near_copies),
+    ("personal data", replace_personal_data),
     ("packing", pack),
 ]
 
