@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quarry.llm.base import per_batch, written
 from quarry.sources import read_table
@@ -59,7 +60,7 @@ def group_digests(digests: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _perfect_seed(a: pd.Series, b: pd.Series) -> pd.Series:
     def search(a: np.ndarray, b: np.ndarray) -> int:
         a, b, n = np.asarray(a), np.asarray(b), len(a)
