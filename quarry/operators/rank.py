@@ -33,9 +33,9 @@ def with_group_stat(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column])
 
 
 def argmax_one(df: DataFrame, keys: Sequence[str], score: ColumnOrName, tie_break: Sequence[ColumnOrName], cols: Sequence[str]) -> DataFrame:
-    """One best row per group: the highest score, ties to the smallest ``tie_break``.
-    A ``max_by``-style aggregate, so it combines map-side."""
-    order = F.struct(-_c(score), *[_c(t) for t in tie_break])
+    """One best row per group: the highest score, ties to the smallest ``tie_break``,
+    and a NULL score only where a group has no other.  A ``max_by``-style aggregate, so it combines map-side."""
+    order = F.struct(_c(score).isNull(), -_c(score), *[_c(t) for t in tie_break])
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best"))
     return picked.select(*keys, *[F.col("_best")[c].alias(c) for c in cols])
 

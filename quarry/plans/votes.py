@@ -96,22 +96,26 @@ def flag_share(votes: DataFrame) -> DataFrame:
 
 def worker_agreement(votes: DataFrame) -> DataFrame:
     """Per worker, how often each of their stance answers agrees with the other workers
-    on the same post: for every answer row and stance, the worker's flag is compared
-    with whether a strict majority of the post's *other* answer rows chose that stance.
-    Rows of posts with no other answer are not compared.  Built from per-post tallies
-    minus the row's own vote, so no worker pairs are formed.
+    on the same post: for every answer and stance, the worker's flag is compared with
+    whether a strict majority of the *other workers'* answers chose that stance.  An
+    assignment counts once.  Answers on posts that nobody else answered are not compared.
+    Built from per-post tallies minus the worker's own, so no worker pairs are formed.
 
     Columns: ``worker_id, n_answers, n_compared, agreement_rate`` (the share of
     compared (answer, stance) decisions that agree), lowest agreement first.
     """
-    t = post_tallies(votes).select(POST, "n_answers", *[f"v_{s}" for s in STANCES])
-    rows = votes.select("worker_id", POST, *[_flag(s).alias(f"a_{s}") for s in STANCES]).join(t, POST, "inner")
-    others = F.col("n_answers") - 1
+    answers = votes.dropDuplicates(["assignment_id"])
+    t = post_tallies(answers).select(POST, F.col("n_answers").alias("_all"), *[f"v_{s}" for s in STANCES])
+    flags = answers.select("worker_id", POST, *[_flag(s).cast("bigint").alias(f"a_{s}") for s in STANCES])
+    own = flags.groupBy("worker_id", POST).agg(
+        F.count("*").alias("_own"), *[F.sum(f"a_{s}").alias(f"o_{s}") for s in STANCES]
+    )
+    rows = flags.join(own, ["worker_id", POST]).join(t, POST)
+    others = F.col("_all") - F.col("_own")
     agree_terms = []
     for s in STANCES:
-        other_votes = F.col(f"v_{s}") - F.col(f"a_{s}").cast("bigint")
-        others_choose = other_votes * 2 > others
-        agree_terms.append((F.col(f"a_{s}") == others_choose).cast("int"))
+        others_choose = (F.col(f"v_{s}") - F.col(f"o_{s}")) * 2 > others
+        agree_terms.append(((F.col(f"a_{s}") == 1) == others_choose).cast("int"))
     agree = agree_terms[0] + agree_terms[1] + agree_terms[2]
     compared = others > 0
     per_worker = rows.groupBy("worker_id").agg(

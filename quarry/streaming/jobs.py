@@ -117,16 +117,14 @@ def hotel_rating_stream(
     return keyed_table.read(spark, table_path, ["offering_id"], updates.schema)
 
 
-def hotel_monthly_updates(reviews: DataFrame, lateness: str = "3650 days") -> DataFrame:
+def hotel_monthly_updates(reviews: DataFrame) -> DataFrame:
     """Per hotel and calendar month: distinct reviews, rated reviews and mean rating.
-    The month start is the event time: reviews arriving more than ``lateness`` behind
-    the latest month seen are dropped, and state of months older than that is
-    released.  Review ids are de-duplicated within the same horizon."""
-    # Event time is the month's first midnight as an instant, built from the day number
-    # so the session time zone plays no part (watermarks need a zoned timestamp).
+    A review counts however late it arrives, so the state keeps every review id."""
+    # The month's first midnight as an instant, built from the day number so the session
+    # time zone plays no part.
     first_day = F.make_date(F.year("date"), F.month("date"), F.lit(1))
     r = reviews.withColumn("month", F.timestamp_seconds(F.unix_date(first_day).cast("bigint") * F.lit(86400)))
-    r = r.withWatermark("month", lateness).dropDuplicatesWithinWatermark(["id"])
+    r = r.dropDuplicates(["id"])
     return r.groupBy("offering_id", "month").agg(
         F.count("*").alias("n_reviews"),
         F.count("ratings_overall").alias("n_rated"),
@@ -139,14 +137,13 @@ def hotel_rating_windowed_stream(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    lateness: str = "3650 days",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Columns: ``offering_id, month (date of the month's first day), n_reviews, n_rated, avg_rating``."""
     reviews = read_stream(spark, source, schemas.HOTEL_REVIEWS, max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
-    updates = hotel_monthly_updates(reviews, lateness)
+    updates = hotel_monthly_updates(reviews)
     run_into_keyed_table(updates, ["offering_id", "month"], table_path, checkpoint_path, trigger=trigger)
     out = keyed_table.read(spark, table_path, ["offering_id", "month"], updates.schema)
     return out.withColumn("month", F.date_from_unix_date(F.floor(F.unix_seconds("month") / F.lit(86400)).cast("int")))

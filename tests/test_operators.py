@@ -284,3 +284,9 @@ def test_exact_quantiles_with_a_hot_value(spark):
     expected = df.agg(F.percentile("x", probs).alias("q")).first().q
     got = exact_quantiles(df, "x", probs, partitions=4, max_single_task_values=0)
     assert got == pytest.approx(expected, rel=1e-12)
+
+
+def test_null_scores_and_values_do_not_count(spark):
+    df = spark.createDataFrame([("a", None, 3.0), ("a", 2.0, 1.0)], "k string, v double, w double")
+    assert rank.argmax_one(df, ["k"], "v", ["w"], ["v"]).first().v == 2.0
+    assert stats.weighted_mean(df, ["k"], "v", "w").first()["mean"] == 2.0

@@ -123,23 +123,20 @@ def test_approx_segments_edges(spark, base):
 def test_worker_agreement_matches_python(spark, base):
     rows = pq.read_table(os.path.join(base, "crowd_votes.parquet")).to_pylist()
     labels = ["supports", "opposes", "neutral"]
-    tally = defaultdict(lambda: [0, 0, 0, 0])
-    for r in rows:
-        t = tally[r["item_text"]]
-        t[3] += 1
-        for i, lab in enumerate(labels):
-            t[i] += bool(r[f"answer_{lab}"])
+    posts = defaultdict(list)
+    for r in {r["assignment_id"]: r for r in rows}.values():
+        posts[r["item_text"]].append(r)
     stats = defaultdict(lambda: [0, 0, 0])
-    for r in rows:
-        t = tally[r["item_text"]]
-        s = stats[r["worker_id"]]
-        s[0] += 1
-        others = t[3] - 1
-        if others > 0:
-            s[1] += 1
-            for i, lab in enumerate(labels):
-                own = bool(r[f"answer_{lab}"])
-                s[2] += own == ((t[i] - own) * 2 > others)
+    for answers in posts.values():
+        for r in answers:
+            others = [x for x in answers if x["worker_id"] != r["worker_id"]]
+            s = stats[r["worker_id"]]
+            s[0] += 1
+            if others:
+                s[1] += 1
+                for lab in labels:
+                    chosen = sum(bool(x[f"answer_{lab}"]) for x in others) * 2 > len(others)
+                    s[2] += bool(r[f"answer_{lab}"]) == chosen
     got = {r.worker_id: r for r in votes.run_votes_worker_agreement(spark, base).collect()}
     assert set(got) == set(stats)
     for w, (n, c, a) in stats.items():
@@ -186,3 +183,12 @@ def test_review_lateness_matches_duckdb(spark, base):
             n, m = expected.get(r.lateness_bucket, (0, None))
             assert r.n_reviews == n
             assert (r.max_late_days is None and m is None) or math.isclose(r.max_late_days, m, rel_tol=1e-12)
+
+
+def test_worker_is_not_compared_with_own_second_answer(spark):
+    """Answers made up for the test: ann answers twice, bob once, and one answer is repeated."""
+    columns = "assignment_id string, worker_id string, item_text string, answer_supports boolean, answer_opposes boolean, answer_neutral boolean, answer_targeted_yes boolean"
+    rows = [("1", "ann", "p", True, False, False, False), ("2", "ann", "p", True, False, False, False), ("3", "bob", "p", False, True, False, False)]
+    got = {r.worker_id: r for r in votes.worker_agreement(spark.createDataFrame([*rows, rows[2]], columns)).collect()}
+    assert (got["ann"].n_answers, got["bob"].n_answers) == (2, 1)
+    assert math.isclose(got["ann"].agreement_rate, 1 / 3) and math.isclose(got["bob"].agreement_rate, 1 / 3)
