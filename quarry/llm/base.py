@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +16,63 @@ from quarry.session import work_path
 ASCII_WORD = rb"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Bytes of text that are worked on together where documents meet what was found for them.
+BLOCK_BYTES = 32 << 20
+
+
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read back, so that later
     steps neither repeat it nor depend on the executors that made it."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """doc_id, text and block, written; a block holds about ``BLOCK_BYTES`` of text, whatever
+    ids the rows have."""
+    fields = docs.sparkSession.createDataFrame([], "doc_id long, text string, block long").schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, seen = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            block = pa.array(first + (seen + np.cumsum(sizes)) // BLOCK_BYTES, pa.int64())
+            seen += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays([*batch.columns, block], names=["doc_id", "text", "block"])
+
+    return written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, fields), "blocks")
+
+
+def per_block(
+    blocks: DataFrame, fn: Callable[[list[int | None], list[bytes | None]], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """``fn`` over the ids and texts of each block, without moving them; adds column block.  A
+    block that two tasks read is handed over in two parts."""
+    fields = blocks.sparkSession.createDataFrame([], schema + ", block long").schema
+    target = to_arrow(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, ids, texts = None, [], []
+
+        def done() -> pa.RecordBatch:
+            found = fn(ids, texts)
+            return record_batch(found | {"block": np.full(len(next(iter(found.values()))), now)}, target)
+
+        for batch in batches:
+            for doc_id, text, block in zip(*(raw_list(c) for c in batch.columns)):
+                if block != now:
+                    if ids:
+                        yield done()
+                    now, ids, texts = block, [], []
+                ids.append(doc_id)
+                texts.append(text)
+        if ids:
+            yield done()
+
+    return blocks.select("doc_id", "text", "block").mapInArrow(run, fields)
+
+
 def in_training(doc_id: Column, folds: int, held_out: int) -> Column:
     """Whether a document is learned from: its id's CRC-32 picks one of ``folds`` folds, and
     one of them is held out.  A row without an id is never learned from."""
