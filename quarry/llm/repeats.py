@@ -56,6 +56,13 @@ def smallest_in(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def stretches(text: bytes | None):
     """For each part of a text: (start, end, anchor, stretch, strings), where ``start`` and
     ``end`` bound the first bytes of a stretch's strings, ``anchor`` and ``stretch`` are hashes,
@@ -98,7 +105,7 @@ def take_apart(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
         for text in (t for chunk in docs["text"].chunks for t in raw_list(chunk)) if left else ():
             for _, start, end, anchor, whole, string in stretches(text):
                 whole = whole.view(np.int64)
-                for i in np.flatnonzero(np.isin(whole, sought)):
+                for i in np.flatnonzero(among(whole, sought)):
                     if int(whole[i]) in left:
                         left.remove(int(whole[i]))
                         anchors.append(np.full(end[i] - start[i], anchor[i]))
@@ -116,8 +123,8 @@ def cut(text: bytes, whole: np.ndarray, single: np.ndarray) -> tuple[int, int, b
     stretches and of single strings that repeat."""
     change = np.zeros(len(text) + 1, dtype=np.int64)
     for offset, start, end, _, stretch, string in stretches(text):
-        again = np.repeat(np.isin(stretch.view(np.int64), whole), end - start)
-        again |= np.isin(string.view(np.int64), single)
+        again = np.repeat(among(stretch.view(np.int64), whole), end - start)
+        again |= among(string.view(np.int64), single)
         at = np.flatnonzero(again) + offset
         change[at] += 1
         change[at + LENGTH] -= 1
