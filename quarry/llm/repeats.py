@@ -10,6 +10,7 @@ group of copies meets in one task.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,25 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def window_hashes(text: np.ndarray, *widths: int) -> list[np.ndarray]:
-    """The hash of every window of each width."""
-    n = len(text)
-    powers = np.full(n, BASE, dtype=np.uint64)
-    inverse = np.full(n, INVERSE, dtype=np.uint64)
-    powers[0] = inverse[0] = 1
-    np.cumprod(powers, out=powers)
-    np.cumprod(inverse, out=inverse)
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(BYTES[text] * powers, dtype=np.uint64)])
-    return [mixed((sums[w:] - sums[:-w]) * inverse[: n - w + 1]) for w in widths]
+@cache
+def powers(base: np.uint64) -> np.ndarray:
+    """The powers of ``base`` for every place in a part."""
+    every = np.full(PART + LENGTH, base, dtype=np.uint64)
+    every[0] = 1
+    return np.cumprod(every, out=every)
+
+
+def prefix_sums(text: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any window follows."""
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum(BYTES[text] * powers(BASE)[: len(text)], out=sums[1:])
+    return sums
+
+
+def window_hashes(sums: np.ndarray, width: int, start: int = 0, end: int | None = None) -> np.ndarray:
+    """The hashes of the windows of ``width`` bytes that begin from ``start`` up to ``end``."""
+    end = len(sums) - width if end is None else end
+    return mixed((sums[start + width : end + width] - sums[start:end]) * powers(INVERSE)[start:end])
 
 
 def smallest_in(keys: np.ndarray, width: int) -> np.ndarray:
@@ -64,19 +74,20 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def stretches(text: bytes | None):
-    """For each part of a text: (start, end, anchor, stretch, strings), where ``start`` and
-    ``end`` bound the first bytes of a stretch's strings, ``anchor`` and ``stretch`` are hashes,
-    and ``strings`` holds the hash of the string at every place from ``offset`` on, the first value."""
+    """For each part of a text: (offset, start, end, anchor, stretch, sums).  From ``offset`` on,
+    ``start`` and ``end`` bound the places where a stretch's strings begin; ``anchor`` and
+    ``stretch`` are hashes, and ``sums`` gives those of single strings."""
     text = text or b""
     for offset in range(0, len(text) - LENGTH + 1, PART):
         part = text[offset : offset + PART + LENGTH - 1]
-        pieces, strings = window_hashes(np.frombuffer(part, dtype=np.uint8), PIECE, LENGTH)
+        sums = prefix_sums(np.frombuffer(part, dtype=np.uint8))
+        pieces = window_hashes(sums, PIECE)
         place = np.arange(len(pieces), dtype=np.uint64)
         best = smallest_in(pieces >> np.uint64(24) << np.uint64(24) | place, LENGTH - PIECE + 1) & np.uint64((1 << 24) - 1)
         start = np.concatenate([[0], np.flatnonzero(np.diff(best)) + 1])
         end = np.append(start[1:], len(best))
         whole = [xxhash.xxh3_64_intdigest(part[a : b + LENGTH - 1]) for a, b in zip(start.tolist(), end.tolist())]
-        yield offset, start, end, pieces[best[start].astype(np.int64)], np.array(whole, dtype=np.uint64), strings
+        yield offset, start, end, pieces[best[start].astype(np.int64)], np.array(whole, dtype=np.uint64), sums
 
 
 def count_stretches(blocks: DataFrame) -> DataFrame:
@@ -94,37 +105,41 @@ def count_stretches(blocks: DataFrame) -> DataFrame:
 
 
 def take_apart(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(anchor, string, block) for every string of the ``chosen`` (block, anchor, stretch)."""
-    fields = blocks.sparkSession.createDataFrame([], "anchor long, string long, block long").schema
+    """(anchor, string, stretch, block) for every string of the ``chosen`` (block, anchor, stretch)."""
+    fields = blocks.sparkSession.createDataFrame([], "anchor long, string long, stretch long, block long").schema
     target = to_arrow(fields)
 
     def run(docs: pa.Table, wanted: pa.Table) -> pa.Table:
         left = set(wanted["stretch"].to_pylist())
         sought = np.array(sorted(left), dtype=np.int64)
-        anchors, strings = [], []
+        anchors, strings, holders = [], [], []
         for text in (t for chunk in docs["text"].chunks for t in raw_list(chunk)) if left else ():
-            for _, start, end, anchor, whole, string in stretches(text):
+            for _, start, end, anchor, whole, sums in stretches(text):
                 whole = whole.view(np.int64)
                 for i in np.flatnonzero(among(whole, sought)):
                     if int(whole[i]) in left:
                         left.remove(int(whole[i]))
                         anchors.append(np.full(end[i] - start[i], anchor[i]))
-                        strings.append(string[start[i] : end[i]])
+                        strings.append(window_hashes(sums, LENGTH, start[i], end[i]))
+                        holders.append(np.full(end[i] - start[i], whole[i]))
         none = [np.zeros(0, np.uint64)]
-        anchor, string = (np.concatenate(x or none).view(np.int64) for x in (anchors, strings))
+        anchor, string, holder = (np.concatenate(x or none).view(np.int64) for x in (anchors, strings, holders))
         block = np.full(len(anchor), docs["block"][0].as_py() if len(docs) else 0)
-        return pa.Table.from_batches([record_batch({"anchor": anchor, "string": string, "block": block}, target)])
+        return pa.Table.from_batches([record_batch({"anchor": anchor, "string": string, "stretch": holder, "block": block}, target)])
 
     return blocks.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(run, fields)
 
 
-def cut(text: bytes, whole: np.ndarray, single: np.ndarray) -> tuple[int, int, bytes]:
+def cut(text: bytes, whole: np.ndarray, partly: np.ndarray, single: np.ndarray) -> tuple[int, int, bytes]:
     """Bytes and runs removed from a text, and what is left, given the sorted hashes of
-    stretches and of single strings that repeat."""
+    stretches that repeat, of those in which some strings do, and of these strings."""
     change = np.zeros(len(text) + 1, dtype=np.int64)
-    for offset, start, end, _, stretch, string in stretches(text):
-        again = np.repeat(among(stretch.view(np.int64), whole), end - start)
-        again |= among(string.view(np.int64), single)
+    for offset, start, end, _, stretch, sums in stretches(text):
+        stretch = stretch.view(np.int64)
+        repeated = among(stretch, whole)
+        again = np.repeat(repeated, end - start)
+        for i in np.flatnonzero(among(stretch, partly) & ~repeated):
+            again[start[i] : end[i]] = among(window_hashes(sums, LENGTH, start[i], end[i]).view(np.int64), single)
         at = np.flatnonzero(again) + offset
         change[at] += 1
         change[at + LENGTH] -= 1
@@ -149,17 +164,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     chosen = distinct.join(shared.hint("merge"), "anchor").select("block", "stretch")
     strings = written(take_apart(blocks, chosen), "strings")
     twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
-    single = strings.join(twice.hint("merge"), ["anchor", "string"]).select("block", F.col("string").alias("key"), F.lit(False).alias("whole"))
+    single = strings.join(twice.hint("merge"), ["anchor", "string"]).select("block", "stretch", "string")
     repeated = distinct.where("n > 1").select("anchor", "stretch")
-    whole = found.join(repeated.hint("merge"), ["anchor", "stretch"]).select("block", F.col("stretch").alias("key"), F.lit(True).alias("whole"))
+    whole = found.join(repeated.hint("merge"), ["anchor", "stretch"]).select("block", "stretch", F.lit(None).cast("long").alias("string"))
     fields = blocks.sparkSession.createDataFrame(
         [], "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     ).schema
     target = to_arrow(fields)
 
     def run(texts: pa.Table, keys: pa.Table) -> pa.Table:
-        key, is_whole = keys["key"].to_numpy(), keys["whole"].to_numpy().astype(bool)
-        repeats = np.unique(key[is_whole]), np.unique(key[~is_whole])
+        stretch, is_whole = keys["stretch"].to_numpy(), keys["string"].is_null().to_numpy()
+        single = keys["string"].drop_null().to_numpy()
+        repeats = np.unique(stretch[is_whole]), np.unique(stretch[~is_whole]), np.unique(single)
         rows = []
         for doc_id, text in zip(texts["doc_id"].to_pylist(), (t for chunk in texts["text"].chunks for t in raw_list(chunk))):
             removed, runs, kept = cut(text or b"", *repeats)

@@ -50,9 +50,11 @@ def test_repeated_passages_match_brute_force(spark):
 
 def test_parts_of_long_texts_join_up(spark, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 100)
+    repeats.powers.cache_clear()
     text = letters(900, 9)
     parts = list(repeats.stretches(text.encode()))
     assert sum(int((end - start).sum()) for _, start, end, *_ in parts) == len(text.encode()) - repeats.LENGTH + 1
+    repeats.powers.cache_clear()
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
