@@ -66,21 +66,23 @@ def encode_words(words: DataFrame, vocabulary: str) -> DataFrame:
         F.coalesce("id", F.lit(-1)).alias("id"),
     )
     lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    # best[k] is the best path over the first k characters; its ids follow its score.
+    # best holds the best path to every place reached so far, the first before the word; edges
+    # come in order of their end, so all paths to an edge's start are known when it is read.
     origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
 
-    def reach(best, end):
-        arriving = F.transform(
-            F.filter("edges", lambda e: e.end == end),
-            lambda e: F.struct(
-                (F.element_at(best, e.start).score + e.score).alias("score"),
-                F.concat(F.element_at(best, e.start).ids, F.array(F.when(e.id < 0, -end).otherwise(e.id))).alias("ids"),
-            ),
+    def reach(best, edge):
+        before = F.element_at(best, edge.start)
+        path = F.struct(
+            (before.score + edge.score).alias("score"),
+            F.concat(before.ids, F.array(F.when(edge.id < 0, -edge.end).otherwise(edge.id))).alias("ids"),
+        )
+        return (
+            F.when(F.size(best) == edge.end, F.concat(best, F.array(path)))
+            .when(F.element_at(best, -1).score < before.score + edge.score, F.concat(F.slice(best, 1, edge.end), F.array(path)))
+            .otherwise(best)
         )
-        return F.concat(best, F.array(F.array_max(arriving)))
 
-    path = F.element_at(F.aggregate(F.sequence(F.lit(1), size), origin, reach), -1).ids
-    return lattice.select("word", path.alias("ids"))
+    return lattice.select("word", F.element_at(F.aggregate("edges", origin, reach), -1).ids.alias("ids"))
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
