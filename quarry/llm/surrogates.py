@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ GIVEN_NAMES = (
 )
 #: Every repetition is bounded, so that a long text costs no more than its length.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
+    "email": r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
     "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}-\d{4}(?!\d)",
     "card": r"(?<![\d.])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\d)",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
@@ -38,7 +39,22 @@ PATTERNS = {
     "secret": r"(?:(?<=password=)|(?<=token = \"))[0-9A-Za-z]{8,128}",
     "name": r"\b(?:" + "|".join(n for names in GIVEN_NAMES for n in names) + r") [A-ZА-Я][a-zа-я]{2,30}\b",
 }
-FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: What a text must hold for a value of each kind to be in it.
+SIGNS = {
+    "email": lambda text: "@" in text,
+    "phone": lambda text: "(" in text,
+    "card": re.compile(r"\d{4}").search,
+    "address": re.compile(r"\d\.\d").search,
+    "access_key": lambda text: "AKIA" in text,
+    "secret": lambda text: "password=" in text or 'token = "' in text,
+    "name": lambda text: any(f"{name} " in text for names in GIVEN_NAMES for name in names),
+}
+
+
+@cache
+def finder(kinds: tuple[str, ...]) -> re.Pattern:
+    """The pattern that finds values of ``kinds``."""
+    return re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in kinds))
 
 
 def permuted(value: str, key: bytes) -> str:
@@ -100,7 +116,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def replace_all(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with surrogates, and how many values were replaced."""
-    return FIND.subn(lambda m: surrogate(next(k for k in PATTERNS if m[k] is not None), m[0], key), text) if text else (text, 0)
+    kinds = tuple(kind for kind, sign in SIGNS.items() if text and sign(text))
+    return finder(kinds).subn(lambda m: surrogate(m.lastgroup, m[0], key), text) if kinds else (text, 0)
 
 
 def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
