@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 INT_NUMERAL = r"^[+-]?[0-9]+$"
+#: The first day of year 1 and the last of year 9999, counted from 1970.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -50,9 +52,9 @@ def round_half_even_2(c: ColumnOrName, digits: int = 2) -> Column:
 
 def match_score(kill: ColumnOrName, death: ColumnOrName, assist: ColumnOrName) -> Column:
     """Player score ``2*kill + assist - 3*death`` over integer-numeral text, NULL when any
-    count is not a numeral."""
-    k, d, a = int_numeral(kill), int_numeral(death), int_numeral(assist)
-    return (F.lit(2) * k + a - F.lit(3) * d).cast("int")
+    count is not a numeral or the score does not fit an int."""
+    k, d, a = (int_numeral(c).cast("bigint") for c in (kill, death, assist))
+    return (F.lit(2) * k + a - F.lit(3) * d).try_cast("int")
 
 
 def first_digit_run(c: ColumnOrName, width: int = 5) -> Column:
@@ -83,10 +85,11 @@ def field(c: ColumnOrName, sep: str, index: int) -> Column:
 
 def epoch_to_ntz(c: ColumnOrName, unit: str = "s") -> Column:
     """Epoch seconds or milliseconds as a zone-less timestamp of UTC wall time,
-    independent of the session time zone."""
+    independent of the session time zone; NULL outside the years 1 to 9999."""
     c = _col(c).cast("bigint")
     per_day = {"s": 86400, "ms": 86400000}[unit]
     per_sec = {"s": 1, "ms": 1000}[unit]
+    c = F.when(c.between(FIRST_DAY * per_day, (LAST_DAY + 1) * per_day - 1), c)
     days = F.floor(c / F.lit(per_day)).cast("int")
     rest = (c - days.cast("bigint") * F.lit(per_day)).cast("decimal(18,6)") / F.lit(per_sec)
     base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

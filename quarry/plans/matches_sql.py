@@ -93,7 +93,7 @@ SELECT summoner_id, count(*) AS matches, count(*) FILTER (WHERE winner = '1') AS
 FROM s GROUP BY 1"""
 
 INCOMPLETE_SIDES = """
-WITH d AS (SELECT * FROM match_players QUALIFY row_number() OVER (PARTITION BY match_id, summoner_id) = 1)
+WITH d AS (SELECT match_id, winner, summoner_id, min(predicted_role) AS predicted_role FROM match_players GROUP BY 1, 2, 3)
 SELECT match_id, winner, count(*) AS n_players, count(DISTINCT predicted_role) AS n_roles,
        count(*) - count(DISTINCT predicted_role) AS doubled_roles
 FROM d GROUP BY 1, 2 HAVING count(*) <> 5"""

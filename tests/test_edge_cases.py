@@ -136,6 +136,35 @@ def test_match_zero_totals_and_text_ids(spark):
     assert scores == ["9", "10", "7", "8"]
 
 
+MATCH_ROW = "summoner_id string, match_id string, winner string, kill string, death string, assist string, predicted_role string"
+
+
+def test_role_gap_where_one_player_holds_both_extremes(spark):
+    rows = [("1", "m", "1", "9", "0", "0", "2"), ("1", "m", "0", "0", "0", "0", "2"), ("2", "m", "0", "3", "0", "0", "2")]
+    got = matches.match_largest_role_gap(spark.createDataFrame(rows, MATCH_ROW)).collect()
+    assert [tuple(r) for r in got] == [("m", "2", 12, "2", "1")]
+
+
+def test_mean_share_is_not_raised_by_rounding_error(spark):
+    # Shares 1/10, 2/10 and -3/10 of the team's total have a mean of 0.
+    rows = []
+    for match, own, other in (("a", 1, 9), ("b", 2, 8)):
+        rows += [("p", match, "1", "0", "0", str(own), "0"), ("q", match, "1", "0", "0", str(other), "1")]
+    rows += [("p", "c", "1", "0", "1", "0", "0"), ("q", "c", "1", "0", "0", "13", "1")]
+    got = {r.summoner_id: r.avg_normalized for r in matches.match_normalized_scores(spark.createDataFrame(rows, MATCH_ROW), 1).collect()}
+    assert got == {"p": 0, "q": 1}
+
+
+def test_numbers_out_of_range(spark):
+    rows = [("1", "m", "1", "0", "1999999999", "0", "0")]
+    assert matches.with_score(spark.createDataFrame(rows, MATCH_ROW)).first().score is None
+    columns = ["summoner_id", "match_id", "winner", "kill", "death", "assist", "time_created", "duration", "champion_name", "predicted_role", "gold_earned", "minions_killed"]
+    raw = [("1", "2", "1", "0", "0", "0", time, "9", "x", "0", "1", "1") for time in ("99999999999999999", "1400000000000")]
+    good, bad = matches.split_valid_rows(spark.createDataFrame(raw, columns))
+    assert [r.time_created.year for r in good.collect()] == [2014]
+    assert [r.failing_column for r in bad.collect()] == ["time_created"]
+
+
 def test_hotels_without_class_or_catalogue(spark):
     hotels_df = spark.createDataFrame(
         [(1, "H1", 4.0, "Rome ", 10, ("s", None)), (2, "H2", None, "Rome", 10, ("s", "1")), (3, "H3", 5.0, "rome", 10, ("s", "2"))],
