@@ -10,9 +10,10 @@ are exchanged within a list of one gender and script.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from quarry.sources import read_table
 
 #: Letters and digits that may stand for one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdf", "ghjklmnpqrstvwxyz", "аеиоу", "бвгджзклмнпрстфхцчшщ")
+HEXADECIMAL = ("0123456789", "abcdef")
 #: Given names by gender and script.
 GIVEN_NAMES = (
     ("James", "John", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Hans", "Pierre", "Carlos", "Luis"),
@@ -29,39 +31,69 @@ GIVEN_NAMES = (
     ("Иван", "Сергей", "Андрей", "Дмитрий", "Николай"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья"),
 )
-#: Every repetition is bounded, so that a long text costs no more than its length.
-PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
-    "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}-\d{4}(?!\d)",
-    "card": r"(?<![\d.])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\d)",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?:(?<=password=)|(?<=token = \"))[0-9A-Za-z]{8,128}",
-    "name": r"\b(?:" + "|".join(n for names in GIVEN_NAMES for n in names) + r") [A-ZА-Я][a-zа-я]{2,30}\b",
+#: Length of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC",
 }
-#: What a text must hold for a value of each kind to be in it.
-SIGNS = {
-    "email": lambda text: "@" in text,
-    "phone": lambda text: "(" in text,
-    "card": re.compile(r"\d{4}").search,
-    "address": re.compile(r"\d\.\d").search,
-    "access_key": lambda text: "AKIA" in text,
-    "secret": lambda text: "password=" in text or 'token = "' in text,
-    "name": lambda text: any(f"{name} " in text for names in GIVEN_NAMES for name in names),
+#: Every repetition is bounded, so that a long text costs no more than its length.  Of two
+#: kinds that start at the same place the first one counts.
+PATTERNS = {
+    kind: re.compile(pattern)
+    for kind, pattern in {
+        "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?P<value>[\s\S]{16,8192}?)-----END",
+        "access_key": r"\b(?:A[KS]IA[0-9A-Z]{16}\b|(?:gh[opsru]_|github_pat_|glpat-|sk_live_|sk-|xox[abprs]-|AIza)[\w-]{16,255})",
+        "secret": r"(?i:(?P<word>pass(?:word|wd|phrase)?|pwd)|secret|token|(?:api|access|private|secret|auth|account)[_-]?key)[\"']?"
+        r"(?: {0,3}(?:=>|:=|[=:]) {0,3})(?:\"(?P<double>[^\"\n]{4,512})\"|'(?P<single>[^'\n]{4,512})'"
+        # Without quotes, a word without digits is a value only after one for a password.
+        r"|(?(word)|(?=[^\s\"'<>,;\d]{0,512}\d))(?P<bare>[^\s\"'<>,;]{4,512}))",
+        "email": r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
+        "iban": r"\b(?:" + "|".join(rf"(?:{c})\d\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items()) + r")(?!\w)",
+        "address6": r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:(?:\d{1,3}\.){3}\d{1,3}|[0-9A-Fa-f]{1,4}|(?<=::))(?!\w|:[\w:]|\.\d)",
+        "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
+        "card": r"(?<![\d.])(?:\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|3\d{3}(?P<wide>[ -]?)\d{6}(?P=wide)\d{4,5}"
+        r"|4\d{12}|[456]\d{16,18})(?!\d)",
+        "social_security": r"(?<![\w-])\d{3}(?P<dash>[ -])\d\d(?P=dash)\d{4}(?![\w-])",
+        "insurance": r"\b[A-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D]\b",
+        "identity": r"\b(?:\d{8}|[XYZ]-?\d{7})-?[A-Z]\b",
+        "register": r"(?<![\w.+-])[12] ?\d\d ?[01]\d ?\d[\dAB] ?\d{3} ?\d{3} ?\d\d(?![\w-])",
+        "tax": r"(?<![\w.+-])[1-9]\d ?\d{3} ?\d{3} ?\d{3}(?![\w-])",
+        "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}[ .-]\d{4}(?!\d)"
+        r"|(?<![\w+])\+(?:1(?:[ ./()-]{0,2}\d){10}|[2-9](?:[ ./()-]{0,2}\d){7,14})(?!\d)"
+        r"|(?<![\w.,:+/-])(?:(?:1[ .-])?\d{3}(?P<mark>[ .-])\d{3}(?P=mark)\d{4}"
+        r"|\(?0\d{1,4}\)?[ ./-]{1,3}\d{2,8}(?:[ .-]\d{2,8}){0,4})(?![\w-]|[.,]\d)",
+        "name": r"\b(?:" + "|".join(n for names in GIVEN_NAMES for n in names) + r") [A-ZÀ-ÞА-Я][a-zß-ÿа-я]{2,30}\b",
+    }.items()
 }
+#: What a text must hold for values of some kinds to be in it.
+SIGNS = (
+    (re.compile(r"\d\d").search, ("iban", "card", "social_security", "insurance", "identity", "register", "tax", "phone")),
+    (re.compile(r"\d\.\d").search, ("address",)),
+    (re.compile(r":[0-9A-Fa-f]{0,4}:").search, ("address6",)),
+    (lambda text: "@" in text, ("email",)),
+    (lambda text: "PRIVATE KEY" in text, ("private_key",)),
+    (re.compile(r"A[KS]IA|gh[opsru]_|github_pat_|glpat-|sk_live_|sk-|xox[abprs]-|AIza").search, ("access_key",)),
+    (lambda text: "=" in text or ":" in text, ("secret",)),
+    (lambda text: any(f"{name} " in text for names in GIVEN_NAMES for name in names), ("name",)),
+)
+#: What stays of a phone number: the country code and the 0 before an area code.
+DIALLED = re.compile(
+    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]?(?:\(0\))?|\(?0|1[ .-]|"
+)
+ISSUER = re.compile(r"A[KS]IA|AIza|github_pat_|sk_live_|[a-z]+[_-]")
+#: Kinds of which only the pattern's named group is replaced.
+PARTS = ("private_key", "secret")
+#: Last letters of Spanish identity numbers.
+LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 
-@cache
-def finder(kinds: tuple[str, ...]) -> re.Pattern:
-    """The pattern that finds values of ``kinds``."""
-    return re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in kinds))
-
-
-def permuted(value: str, key: bytes) -> str:
+def permuted(value: str, key: bytes, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """A keyed one-to-one change of the letters and digits of ``value``; the rest stays."""
-    places = [(i, a, a.index(c.lower())) for i, c in enumerate(value) for a in ALPHABETS if c.lower() in a]
+    places = [(i, a, a.index(c.lower())) for i, c in enumerate(value) for a in alphabets if c.lower() in a]
     numbers = [at for _, _, at in places]
-    shape = key + "".join(str(ALPHABETS.index(a)) for _, a, _ in places).encode()
+    shape = key + "".join(str(alphabets.index(a)) for _, a, _ in places).encode()
     for turn in range(8):
         moved, fixed = range(turn % 2, len(places), 2), bytes(numbers[(turn + 1) % 2 :: 2])
         stream = hashlib.shake_256(shape + bytes([turn]) + fixed).digest(2 * len(places) + 2)
@@ -82,26 +114,116 @@ def octets(value: str) -> bool:
     return all(int(x) < 256 and str(int(x)) == x for x in value.split("."))
 
 
-def until(value: str, key: bytes, same: Callable[[str], bool]) -> str:
+def digits(value: str) -> str:
+    return "".join(c for c in value if c.isdigit())
+
+
+def remainder(value: str) -> int:
+    """An account number's remainder by 97, which is 1 if its check digits are right."""
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def address6(value: str) -> bool:
+    """Whether this is an IPv6 address; without any digit it is more likely a name in code."""
+    try:
+        return bool(digits(value)) and bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
+def social_security(value: str) -> bool:
+    area, group, serial = re.split("[ -]", value)
+    return area not in ("000", "666") and group != "00" and serial != "0000" and (area < "900" or group >= "50")
+
+
+def insurance(value: str) -> bool:
+    pair = value[:2]
+    return not set(pair) & set("DFIQUV") and pair[1] != "O" and pair not in ("BG", "GB", "KN", "NK", "NT", "TN", "ZZ")
+
+
+def identity_letter(value: str) -> str:
+    """The last letter of a Spanish identity number, from what is before it."""
+    return LETTERS[int(digits(value.translate(str.maketrans("XYZ", "012")))) % 23]
+
+
+def register_key(value: str) -> str:
+    """The last two digits of a French register number, from what is before them."""
+    return f"{97 - int(value.replace(' ', '').replace('2A', '19').replace('2B', '18')) % 97:02}"
+
+
+def born(value: str) -> bool:
+    """Whether a register number without its first digit has a month."""
+    return 1 <= int(digits(value)[2:4]) <= 12
+
+
+def tax_digit(value: str) -> str:
+    """The last digit of a German tax number, from the ten before it."""
+    product = 10
+    for c in digits(value):
+        product = ((product + int(c)) % 10 or 10) * 2 % 11
+    return str((11 - product) % 10)
+
+
+def one_repeats(value: str) -> bool:
+    """Whether the first ten digits of a tax number hold one digit two or three times, others once."""
+    counts = sorted(Counter(digits(value)).values())
+    return value[0] != "0" and counts[-1] in (2, 3) and counts[-2] == 1
+
+
+#: Kinds whose values must pass a test besides their pattern.
+VALID = {
+    "iban": lambda value: remainder(value) == 1,
+    "address6": address6,
+    "card": lambda value: len(digits(value)) == 16 or luhn(value),
+    "social_security": social_security,
+    "insurance": insurance,
+    "identity": lambda value: identity_letter(value[:-1]) == value[-1],
+    "register": lambda value: born(value[1:]) and value[-2:] == register_key(value[:-2]),
+    "tax": lambda value: one_repeats(value[:-1]) and tax_digit(value[:-1]) == value[-1],
+    "phone": lambda value: 9 <= len(digits(value)) <= 15 or value[0] == "+",
+}
+
+
+def until(value: str, key: bytes, same: Callable[[str], bool], alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Permute until ``same`` holds for the result as it does for ``value``, which keeps the
     change one-to-one."""
-    wanted, value = same(value), permuted(value, key)
+    wanted, value = same(value), permuted(value, key, alphabets)
     while same(value) != wanted:
-        value = permuted(value, key)
+        value = permuted(value, key, alphabets)
     return value
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
     key += kind.encode()
     if kind == "card":
-        return until(value, key, luhn)
+        issuer = "" if len(digits(value)) == 16 else value[:2]
+        return issuer + until(value[len(issuer) :], key, lambda rest: luhn(issuer + rest))
     if kind == "address":
         return until(value, key, octets)
+    if kind == "address6":
+        return until(value, key, address6, HEXADECIMAL)
+    if kind == "iban":
+        account = permuted(value[4:], key)
+        return f"{value[:2]}{98 - remainder(value[:2] + '00' + account):02}{account}"
+    if kind in ("social_security", "insurance"):
+        return until(value, key, lambda v: VALID[kind](v) and bool(PATTERNS[kind].fullmatch(v)))
+    if kind == "identity":
+        first = value[0] if value[0] in "XYZ" else ""
+        number = first + permuted(value[len(first) : -1], key)
+        return number + identity_letter(number)
+    if kind == "register":
+        number = value[0] + until(value[1:-2], key, born, ALPHABETS[:1])
+        return number + register_key(number)
+    if kind == "tax":
+        number = until(value[:-1], key, one_repeats)
+        return number + tax_digit(number)
     if kind == "phone":
-        at = value.index("(")
+        at = DIALLED.match(value).end()
         return value[:at] + permuted(value[at:], key)
     if kind == "access_key":
-        return value[:4] + permuted(value[4:], key)
+        at = ISSUER.match(value).end()
+        return value[:at] + permuted(value[at:], key)
     if kind == "email":
         domain, _, top = value.rpartition(".")
         person, _, host = domain.partition("@")
@@ -114,10 +236,35 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return permuted(value, key)
 
 
+def place(kind: str, found: re.Match) -> tuple[int, int]:
+    """Start and end of what is replaced."""
+    return found.span(found.lastgroup if kind in PARTS else 0)
+
+
+def find_values(text: str) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of all values from left to right."""
+    kinds = {kind for sign, some in SIGNS if sign(text) for kind in some}
+    ahead = {kind: found for kind in PATTERNS if kind in kinds and (found := PATTERNS[kind].search(text))}
+    while ahead:
+        kind = min(ahead, key=lambda k: place(k, ahead[k])[0])
+        start, end = place(kind, ahead[kind])
+        if kind not in VALID or VALID[kind](text[start:end]):
+            yield kind, start, end
+            behind, at = [k for k in ahead if place(k, ahead[k])[0] < end], end
+        else:
+            behind, at = [kind], start + 1
+        for k in behind:
+            ahead[k] = PATTERNS[k].search(text, at)
+        ahead = {k: found for k, found in ahead.items() if found}
+
+
 def replace_all(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with surrogates, and how many values were replaced."""
-    kinds = tuple(kind for kind, sign in SIGNS.items() if text and sign(text))
-    return finder(kinds).subn(lambda m: surrogate(m.lastgroup, m[0], key), text) if kinds else (text, 0)
+    out, at, n = [], 0, 0
+    for kind, start, end in find_values(text or ""):
+        out += [text[at:start], surrogate(kind, text[start:end], key)]
+        at, n = end, n + 1
+    return ("".join([*out, text[at:]]), n) if n else (text, 0)
 
 
 def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:

@@ -78,3 +78,32 @@ def test_plan_places_every_piece_once():
         for length in each.lengths:
             placed[length] += each.copies
     assert (placed == counts).all()
+
+
+# All values are made up for the test or are the published examples of their format.
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("phone", "555-123-4567"), ("phone", "+49 30 1234567"), ("phone", "+1 (555) 123-4567"), ("phone", "01 23 45 67 89"),
+        ("card", "378282246310005"), ("card", "3056 930902 5904"), ("iban", "DE89 3704 0044 0532 0130 00"),
+        ("iban", "GB82WEST12345698765432"), ("social_security", "219-09-9999"), ("insurance", "AB 12 34 56 C"),
+        ("identity", "12345678Z"), ("identity", "X1234567L"), ("register", "2 55 08 14 168 025 38"), ("tax", "86095742719"),
+        ("address6", "2001:db8:85a3::8a2e:370:7334"), ("access_key", "ghp_madeup0madeup0madeup0madeup0made"),
+    ],
+)
+def test_values_of_every_kind_are_replaced_by_valid_ones(kind, value):
+    changed, n = surrogates.replace_all(f"see {value}, please", b"key")
+    assert n == 1 and value not in changed and changed.startswith("see ") and changed.endswith(", please")
+    assert [(k, changed[a:b]) for k, a, b in surrogates.find_values(changed)] == [(kind, changed[4:-8])]
+
+
+# The secrets are made up for the test.
+@pytest.mark.parametrize("before", ['token="', "api_key=", "password: ", '{"client_secret": "', "password="])
+def test_secrets_are_replaced_after_their_names(before):
+    changed, n = surrogates.replace_all(f'{before}madeup12345" end', b"key")
+    assert n == 1 and changed.startswith(before) and "madeup12345" not in changed
+
+
+@pytest.mark.parametrize("text", ["at 12:30:45 on 2024-01-02", "01.02.2024", "std::sort a::b", "1700000000000", "DE88370400440532013000"])
+def test_other_numbers_stay(text):
+    assert surrogates.replace_all(text, b"key")[0] == text
