@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import exact_dedup, near_dedup, neighbours, packing, surrogates
 
 SCHEMA = "doc_id long, text string, digest string"
@@ -36,6 +37,16 @@ def test_near_copies_link_through_others(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
+def test_pipeline_drops_copies_with_an_added_block_only(spark):
+    base = [f"w{i}" for i in range(1200)]
+    scattered = [f"v{i}" for i in range(1000)]
+    edited = ["changed" if i % 40 == 0 else word for i, word in enumerate(scattered)]
+    rows = [" ".join(x) for x in (base[:1000], base, scattered, edited)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(rows)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 3}
+    assert {r.component_id for r in near_dedup.find_near_copies(docs.where("doc_id < 2")).collect()} == {0, 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.find_copies(empty).count() == 0
