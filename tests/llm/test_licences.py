@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from quarry.llm import licences
 
 
@@ -27,3 +31,25 @@ def test_notices_are_found_wherever_they_are(spark):
     notice = found[0][0]
     assert texts[0][notice.start : notice.end] == "under the MIT License"
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Licensed under the MIT License or under the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+        ("Released under the Apache License 2.0.", ["Apache-2.0"]),
+        (licences.GNU_HEADER.format("This tool", "", "3"), ["GPL-3.0"]),
+        (licences.GNU_HEADER.format("This program", "Lesser ", "2.1"), ["LGPL-2.1"]),
+        (licences.GNU_HEADER.format("This program", "Affero ", "3"), ["AGPL-3.0"]),
+        ("This work is licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("SPDX-License-Identifier: ISC", ["ISC"]),
+    ],
+)
+def test_common_notices(text, names):
+    assert [n for n, *_ in licences.Scanner(licences.all_templates()).scan(text.encode())] == names
+
+
+def test_full_texts_are_told_apart():
+    scanner = licences.Scanner(licences.all_templates())
+    for path in (Path(licences.__file__).parent / "licence_texts").glob("*.txt"):
+        assert path.stem in {n for n, share, *_ in scanner.scan(path.read_bytes()) if share == 1}, path.stem
