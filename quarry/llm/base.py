@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import work_path
@@ -28,6 +28,22 @@ def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with its rows' places in ``order``, from 0, as ``position``; NULL comes first.
+
+    Rows are sorted in ranges, so none of them pass through one task: a row's place is that in
+    its range and the number of rows in the ranges before it.  ``df`` is read twice, and rows
+    equal in ``order`` share a range.
+    """
+    at = F.monotonically_increasing_id()
+    ranges = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", at), "sorted")
+    ranges = ranges.withColumn("range", F.shiftright("at", 33))
+    before = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range").agg(F.min("at").alias("start"), F.count("*").alias("n"))  # one row per range
+    offsets = sizes.select("range", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("offset"))
+    return ranges.join(offsets, "range").select(*df.columns, (F.col("at") + F.col("offset")).alias("position"))
+
+
 def in_blocks(docs: DataFrame) -> DataFrame:
     """doc_id, text and block, written; a block holds about ``BLOCK_BYTES`` of text, whatever
     ids the rows have."""
