@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import html as H
-from quarry.session import cut_lineage
+from quarry.operators.graph import link_rank
+from quarry.session import cut_lineage, work_path
 from quarry.sources.readers import read_table
+from quarry.sources.sinks import sink_table
 
 cloudpickle.register_pickle_by_value(H)
 
@@ -141,6 +143,72 @@ def film_actor_counts(pages: DataFrame, actor_column: str = "Actor", film_column
     return per_actor.select("actor", "n_films", F.lit(per_actor.count()).alias("n_actors"))
 
 
+# ---------------------------------------------------------------- articles and their links
+
+WIKI = "https://wiki.example.org"
+
+
+def _article(col):
+    def batch(pages: pd.Series) -> pd.DataFrame:
+        def read(page):
+            root = H.parse(page)
+            return (
+                H.title(root),
+                H.infobox_field(root, "infobox vcard"),
+                H.headings(root),
+                dict(H.key_values(root, "toccolours")),
+                H.hrefs(root),
+            )
+
+        return pd.DataFrame([read(page) for page in pages], columns=["title", "native_name", "headings", "facts", "hrefs"])
+
+    schema = "title string, native_name string, headings array<string>, facts map<string,string>, hrefs array<string>"
+    return F.pandas_udf(batch, schema)(col)
+
+
+def parse_articles(pages: DataFrame) -> DataFrame:
+    """Title, native name, headings, facts and link targets of every page that has html, each
+    page parsed once."""
+    parsed = pages.where("html is not null").select("page_id", _article("html").alias("article"))
+    return parsed.select("page_id", "article.*")
+
+
+def resolve_links(hrefs: DataFrame, pages: DataFrame, site: str = WIKI) -> DataFrame:
+    """The links between pages as ``source`` and ``target`` page ids, each pair once.
+
+    ``hrefs`` has page_id and hrefs.  A target is a path on ``site``, without what follows its
+    first ``#`` or ``?``; it names the page whose url is exactly ``site`` and that path.  Targets
+    that are no page, and links of a page to itself, are left out.  A page to which very many
+    others link makes a skewed join key, which adaptive execution splits."""
+    path = F.regexp_extract("href", "^[^#?]*", 0)
+    named = hrefs.select(F.col("page_id").alias("source"), F.explode(F.array_distinct("hrefs")).alias("href"))
+    named = named.select("source", F.concat(F.lit(site), path).alias("url")).distinct()
+    targets = pages.select("url", F.col("page_id").alias("target"))
+    return named.join(targets, "url").where("source != target").select("source", "target")
+
+
+def ingest_articles(pages: DataFrame, path: str, site: str = WIKI) -> DataFrame:
+    """Write three tables below ``path`` and return the first: ``articles``, one row per page
+    with html and its number of links to other pages; ``links``, one row per linking and linked
+    page; ``without_html``, the pages set aside.
+
+    The parsed pages are written first, and both tables are made from them."""
+    sink_table(pages.where("html is null").drop("html"), f"{path}/without_html")
+    parsed = sink_table(parse_articles(pages), f"{path}/parsed")
+    links = sink_table(resolve_links(parsed, pages, site), f"{path}/links")
+    n_links = links.groupBy(F.col("source").alias("page_id")).agg(F.count("*").alias("n_links"))
+    articles = parsed.drop("hrefs").join(n_links, "page_id", "left").fillna(0, ["n_links"])
+    return sink_table(articles, f"{path}/articles")
+
+
+def rank_articles(pages: DataFrame, damping: float = 0.85, site: str = WIKI) -> DataFrame:
+    """Every page with the number of pages linking to it and its rank among all, highest first.
+    Pages without html take part without links of their own."""
+    hrefs = pages.where("html is not null").select("page_id", _hrefs("html").alias("hrefs"))
+    ranks = link_rank(pages.select("page_id"), cut_lineage(resolve_links(hrefs, pages, site)), damping)
+    return ranks.orderBy(F.desc("rank"), "page_id")
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -170,3 +238,12 @@ def run_html_key_values(spark, base):
 
 def run_html_tables(spark, base):
     return html_tables(_p(spark, base))
+
+
+def run_articles_ingest(spark, base):
+    """Write the article and link tables to a fresh work folder; returns the articles."""
+    return ingest_articles(read_table(spark, base, "wiki_pages"), work_path(spark, "articles"))
+
+
+def run_articles_link_rank(spark, base):
+    return rank_articles(read_table(spark, base, "wiki_pages"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,3 +44,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     force recomputation of the whole upstream plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`cut_lineage`, and the values of aggregates over ``df``, taken while it is
+    written.  One job for each round of an iteration that must know when to stop."""
+    observed = Observation()
+    written = cut_lineage(df.observe(observed, *(column.alias(name) for name, column in measures.items())))
+    return written, observed.get
