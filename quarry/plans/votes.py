@@ -9,10 +9,15 @@ where needed; no pairs of workers are ever formed.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import month_key, parse_ntz
+from quarry.session import cut_lineage, cut_lineage_measured
 from quarry.sources import schemas
 from quarry.sources.readers import read_table, scan_csv
 from quarry.sources.sinks import sink_table, sink_text
@@ -133,6 +138,63 @@ def worker_agreement(votes: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("agreement_rate"), F.asc("worker_id"))
 
 
+def stance_answers(votes: DataFrame) -> DataFrame:
+    """How often each worker chose each stance (its place in ``STANCES``) on each post, over
+    answers with exactly one stance; an assignment counts once.  Posts are named by a digest
+    of their text, so the text is not moved with every round of an iteration."""
+    flags = [_flag(s).cast("int") for s in STANCES]
+    stance = F.when(reduce(add, flags) == 1, flags[1] + 2 * flags[2])
+    answers = votes.dropDuplicates(["assignment_id"]).select(F.sha2(POST, 256).alias("post"), POST, "worker_id", stance.alias("stance"))
+    return answers.where(F.col("stance").isNotNull() & F.col(POST).isNotNull())
+
+
+def consensus_labels(votes: DataFrame, rounds: int = 20, smoothing: float = 0.1) -> DataFrame:
+    """One stance per post, from all answers weighted by how reliable their workers appear.
+
+    Expectation maximisation between two tables.  Posts hold the probability of each stance, at
+    first the share of answers for it.  Workers hold how often they choose a stance where
+    another (or the same) one is true, which follows from the posts' probabilities; these follow
+    in turn from the workers' figures, multiplied as sums of logarithms.  Both steps are
+    aggregates combined map-side, so a very active worker or a much answered post is no hot
+    task; adaptive execution splits such a key in the joins.
+
+    Columns: ``item_text, label, confidence, n_answers``.  Equal probabilities go to the first
+    of ``STANCES``.  Answers without a worker are those of one unknown worker."""
+    answers = cut_lineage(stance_answers(votes).fillna("", ["worker_id"]))
+    texts = answers.groupBy("post").agg(F.first(POST).alias(POST), F.count("*").alias("n_answers"))
+    tallies = cut_lineage(answers.groupBy("post", "worker_id", "stance").agg(F.count("*").alias("n")))
+    span = range(len(STANCES))
+    shares = {f"p{s}": F.avg((F.col("stance") == s).cast("double")) for s in span}
+    means = {f"p{s}": F.avg(f"p{s}") for s in span}
+    posts, priors = cut_lineage_measured(answers.groupBy("post").agg(*(c.alias(n) for n, c in shares.items())), **means)
+
+    for _ in range(rounds if priors["p0"] is not None else 0):
+        judged = tallies.join(posts, "post")
+        sums = judged.groupBy("worker_id").agg(
+            *(F.sum(F.when(F.col("stance") == k, F.col("n") * F.col(f"p{s}")).otherwise(0.0)).alias(f"c{s}{k}") for s in span for k in span)
+        )
+
+        def chance(s: int, k: int) -> F.Column:
+            """The worker's probability of answering ``k`` where ``s`` is true."""
+            return (smoothing + F.col(f"c{s}{k}")) / (len(STANCES) * smoothing + reduce(add, (F.col(f"c{s}{j}") for j in span)))
+
+        logs = sums.select("worker_id", *(F.array(*(F.log(chance(s, k)) for k in span)).alias(f"log{s}") for s in span))
+        evidence = tallies.join(logs, "worker_id").groupBy("post").agg(
+            *(F.sum(F.col("n") * F.get(f"log{s}", "stance")).alias(f"e{s}") for s in span)
+        )
+        # A stance that no post can have any more stays out; its logarithm would not exist.
+        possible = [s for s in span if priors[f"p{s}"]]
+        scores = {s: F.col(f"e{s}") + math.log(priors[f"p{s}"]) for s in possible}
+        largest = F.array_max(F.array(*scores.values()))
+        weights = evidence.select("post", *((F.exp(scores[s] - largest) if s in scores else F.lit(0.0)).alias(f"p{s}") for s in span))
+        total = reduce(add, (F.col(f"p{s}") for s in span))
+        posts, priors = cut_lineage_measured(weights.select("post", *((F.col(f"p{s}") / total).alias(f"p{s}") for s in span)), **means)
+
+    best = F.greatest(*(F.col(f"p{s}") for s in span))
+    label = F.coalesce(*(F.when(F.col(f"p{s}") >= best - 1e-12, F.lit(STANCES[s])) for s in span))
+    return texts.join(posts, "post").select(POST, label.alias("label"), best.alias("confidence"), "n_answers")
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -210,3 +272,7 @@ def run_crowd_votes_ingest(spark, base):
     from quarry.session import work_path
 
     return sink_table(typed_answers(_v(spark, base)), work_path(spark, "crowd-ingest"))
+
+
+def run_votes_consensus_labels(spark, base):
+    return consensus_labels(_v(spark, base))
