@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.rank import with_group_stat
+
 
 def _on(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str], null_safe: bool) -> Column:
     cond = None
@@ -88,18 +90,29 @@ def array_pairs(arr: Column | str) -> Column:
     )
 
 
-def cooccurring_pairs(df: DataFrame, group: str, member: str) -> DataFrame:
+def cooccurring_pairs(df: DataFrame, group: str, member: str, block_size: int = 1000) -> DataFrame:
     """Every unordered pair of distinct members sharing a group, as ``(group, a, b)``
-    with ``a < b``: a self equi-join on the group with the residual ``a < b``.  The
-    output is quadratic in a group's size by definition; for member lists stored as
+    with ``a < b``; NULL groups and members form no pairs.
+
+    A group larger than ``block_size`` is split into blocks, and each pair of blocks is a
+    join key of its own.  So no task holds a large group's pairs, which are quadratic in its
+    size by definition; its members are copied once per block.  For member lists stored as
     arrays, :func:`array_pairs` builds the pairs without a join."""
-    m = df.select(group, member).where(F.col(member).isNotNull()).distinct()
-    a = m.alias("l")
-    b = m.alias("r")
-    cond = (F.col(f"l.{group}") == F.col(f"r.{group}")) & (F.col(f"l.{member}") < F.col(f"r.{member}"))
-    return a.join(b, cond, "inner").select(
-        F.col(f"l.{group}").alias(group), F.col(f"l.{member}").alias("a"), F.col(f"r.{member}").alias("b")
+    members = df.select(group, member).where(F.col(group).isNotNull() & F.col(member).isNotNull()).distinct()
+    members = with_group_stat(members, [group], {"_blocks": F.ceil(F.count("*") / block_size).cast("int")})
+    block = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
+    blocks = members.withColumn("_block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    keyed = blocks.select(
+        group, member, "_block", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high")
     )
+    key = [group, "_low", "_high"]
+    # A stated number of partitions is not coalesced: small tables of members can have many pairs.
+    keyed = keyed.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    a = keyed.select(*key, F.col(member).alias("a"), F.col("_block").alias("_block_a"))
+    b = keyed.select(*key, F.col(member).alias("b"), F.col("_block").alias("_block_b"))
+    # Two members of one block also meet under that block's keys with others; they count once.
+    once = (F.col("_block_a") != F.col("_block_b")) | (F.col("_low") == F.col("_high"))
+    return a.join(b, key).where((F.col("a") < F.col("b")) & once).select(group, "a", "b")
 
 
 def opposing_pairs(df: DataFrame, keys: Sequence[str], side: str, member: str, cols: Sequence[str]) -> DataFrame:

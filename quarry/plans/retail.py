@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import first_digit_run, one_hot
 from quarry.operators.clean import dedupe_first
+from quarry.operators.rank import with_group_stat
+from quarry.operators.relate import cooccurring_pairs
 from quarry.operators.reshape import quantile_cut
 from quarry.session import cut_lineage
 from quarry.operators.stats import histogram, null_profile
@@ -197,6 +199,59 @@ def country_segments(segments: DataFrame) -> DataFrame:
     return wide.select("country", *[F.col(q.lower()).cast("bigint") for q in SEGMENTS])
 
 
+# ---------------------------------------------------------------- baskets and cohorts
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of items on a common shipped invoice: how many invoices hold both, their share
+    of those with either item, and ``lift``, how many times more that is than by chance.
+
+    Items are stock-code cores, so letter variants, repeats and quantities don't matter.  An
+    invoice with very many items is paired in blocks (:func:`cooccurring_pairs`)."""
+    baskets = lines.where(is_shipped("invoice_no")).select("invoice_no", stock_core("stock_code").alias("item"))
+    baskets = cut_lineage(baskets.where("item is not null").distinct())
+    n_invoices = baskets.select("invoice_no").distinct().count()
+    sizes = cut_lineage(baskets.groupBy("item").agg(F.count("*").alias("n")))
+    pairs = cooccurring_pairs(baskets, "invoice_no", "item").groupBy("a", "b").agg(F.count("*").alias("n_invoices"))
+    with_sizes = pairs.join(sizes.select(F.col("item").alias("a"), F.col("n").alias("n_a")), "a").join(
+        sizes.select(F.col("item").alias("b"), F.col("n").alias("n_b")), "b"
+    )
+    together = F.col("n_invoices").cast("double")
+    return with_sizes.select(
+        F.col("a").alias("item_a"),
+        F.col("b").alias("item_b"),
+        "n_invoices",
+        (together / F.col("n_a")).alias("share_of_a"),
+        (together / F.col("n_b")).alias("share_of_b"),
+        (together / F.col("n_a") * n_invoices / F.col("n_b")).alias("lift"),
+    )
+
+
+def customer_cohorts(invoices: DataFrame) -> DataFrame:
+    """Customers by the month of their first shipped invoice, and how many of them bought in
+    each month since: ``cohort, months_later, n_customers, retention``.
+
+    Every cohort has a row for each month up to the last one with an invoice, also where nobody
+    bought.  Months are counted per customer once; the calendar is added to the counts."""
+    sent = dedupe_invoices(invoices).where(is_shipped("invoice_no") & F.col("customer_id").isNotNull())
+    month = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
+    active = sent.select("customer_id", month.alias("month")).distinct()
+    since = with_group_stat(active, ["customer_id"], {"first": F.min("month")})
+    counts = since.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count("*").alias("n_customers"))
+    counts = cut_lineage(counts)  # one row per cohort and month
+    last = counts.agg(F.max(F.col("first") + F.col("months_later"))).first()[0]
+    calendar = counts.where("months_later = 0").select(
+        "first", F.col("n_customers").alias("size"), F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("first"))).alias("months_later")
+    )
+    found = F.coalesce("n_customers", F.lit(0)).cast("bigint")
+    return calendar.join(counts, ["first", "months_later"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        "months_later",
+        found.alias("n_customers"),
+        (found / F.col("size")).alias("retention"),
+    )
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -357,3 +412,11 @@ def run_reissued_invoice_numbers(spark, base):
 
 def run_catalogue_conflicts(spark, base):
     return catalogue_conflicts(read_table(spark, base, "stock_items"))
+
+
+def run_items_bought_together(spark, base):
+    return items_bought_together(read_table(spark, base, "invoice_lines"))
+
+
+def run_customer_cohorts(spark, base):
+    return customer_cohorts(read_table(spark, base, "invoices"))

@@ -177,3 +177,38 @@ CATALOGUE_CONFLICTS = """
 SELECT stock_code, count(*) AS n_rows, count(DISTINCT unit_price) AS n_prices,
        min(unit_price) AS min_price, max(unit_price) AS max_price
 FROM stock_items GROUP BY 1 HAVING count(DISTINCT unit_price) > 1"""
+
+ITEMS_BOUGHT_TOGETHER = """
+WITH l AS (
+    SELECT DISTINCT invoice_no, regexp_extract(stock_code, '[0-9]{5}') AS item
+    FROM invoice_lines WHERE NOT starts_with(invoice_no, 'C') AND regexp_matches(stock_code, '[0-9]{5}')
+),
+n AS (SELECT item, count(*) AS n FROM l GROUP BY item),
+p AS (
+    SELECT a.item AS item_a, b.item AS item_b, count(*) AS n_invoices
+    FROM l a JOIN l b ON a.invoice_no = b.invoice_no AND a.item < b.item GROUP BY 1, 2
+)
+SELECT item_a, item_b, n_invoices, n_invoices / x.n AS share_of_a, n_invoices / y.n AS share_of_b,
+       n_invoices * (SELECT count(DISTINCT invoice_no) FROM l) / (x.n * y.n) AS lift
+FROM p JOIN n x ON x.item = item_a JOIN n y ON y.item = item_b"""
+
+CUSTOMER_COHORTS = (
+    "WITH "
+    + _DEDUPED
+    + """,
+c AS (
+    SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS m FROM inv
+    WHERE NOT starts_with(invoice_no, 'C') AND customer_id IS NOT NULL
+),
+f AS (SELECT customer_id, min(m) AS first FROM c GROUP BY 1),
+s AS (SELECT first, count(*) AS size FROM f GROUP BY 1),
+spine AS (
+    SELECT first, size, unnest(range(date_diff('month', first, (SELECT max(m) FROM c)) + 1)) AS k FROM s
+),
+n AS (
+    SELECT first, date_diff('month', first, m) AS k, count(*) AS n FROM c JOIN f USING (customer_id) GROUP BY 1, 2
+)
+SELECT strftime(first, '%Y-%m') AS cohort, k::INT AS months_later, coalesce(n, 0) AS n_customers,
+       coalesce(n, 0) / size AS retention
+FROM spine LEFT JOIN n USING (first, k)"""
+)

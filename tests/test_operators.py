@@ -290,3 +290,19 @@ def test_null_scores_and_values_do_not_count(spark):
     df = spark.createDataFrame([("a", None, 3.0), ("a", 2.0, 1.0)], "k string, v double, w double")
     assert rank.argmax_one(df, ["k"], "v", ["w"], ["v"]).first().v == 2.0
     assert stats.weighted_mean(df, ["k"], "v", "w").first()["mean"] == 2.0
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_pairs_of_large_groups_meet_once(spark, block_size):
+    rows = [("big", f"m{i:03}") for i in range(60)] + [("small", "x"), ("small", "y"), ("small", "y"), ("small", None), (None, "x"), (None, "y")]
+    got = [tuple(r) for r in relate.cooccurring_pairs(spark.createDataFrame(rows, "g string, m string"), "g", "m", block_size).collect()]
+    expected = {("big", f"m{i:03}", f"m{j:03}") for i in range(60) for j in range(i + 1, 60)} | {("small", "x", "y")}
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_one_invoice_with_very_many_items(spark):
+    """An invoice of 10,000 items, made up for the test: all 49,995,000 pairs, no task with more than a few blocks."""
+    members = spark.range(10_000).select(F.lit("i").alias("g"), F.format_string("%05d", "id").alias("m"))
+    pairs = relate.cooccurring_pairs(members, "g", "m")
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000 * 9_999 // 2 and max(per_task) < 0.6 * sum(per_task)
