@@ -20,7 +20,7 @@ from quarry.functions.scalars import first_digit_run, one_hot
 from quarry.operators.clean import dedupe_first
 from quarry.operators.rank import with_group_stat
 from quarry.operators.relate import cooccurring_pairs
-from quarry.operators.reshape import quantile_cut
+from quarry.operators.reshape import exact_quantiles, quantile_cut
 from quarry.session import cut_lineage
 from quarry.operators.stats import histogram, null_profile
 from quarry.sources.readers import read_table, scan_json_document
@@ -74,10 +74,11 @@ def price_profile(items: DataFrame, cheap: float = 2.0) -> DataFrame:
     """Cheap rows, mean and exact median price, and the rows strictly below the mean
     divided by the number of distinct stock codes.  The mean is a scalar subquery."""
     mean = items.select(F.avg("unit_price")).scalar()
+    median = exact_quantiles(items, "unit_price", [0.5]) or [None]
     return items.agg(
         F.count_if(F.col("unit_price") <= F.lit(cheap)).alias("cheap_items"),
         F.avg("unit_price").alias("mean_price"),
-        F.percentile(F.col("unit_price"), 0.5).alias("median_price"),
+        F.lit(median[0]).cast("double").alias("median_price"),
         F.try_divide(F.count_if(F.col("unit_price") < mean), F.count_distinct("stock_code")).alias("below_mean_share"),
     )
 

@@ -248,14 +248,13 @@ def test_exact_quantiles_match_percentile(spark):
     probs = [0.0, 0.1, 0.2, 1 / 3, 0.5, 2 / 3, 0.9, 1.0]
     expected = df.agg(F.percentile("x", probs).alias("q")).first().q
     assert exact_quantiles(df, "x", probs) == pytest.approx(expected, rel=1e-12)
-    # Forced onto the distributed selection, with slices of different sizes.
+    # With ranges of different sizes.
     for parts in (1, 3, 16):
-        got = exact_quantiles(df, "x", probs, partitions=parts, max_single_task_values=0)
+        got = exact_quantiles(df, "x", probs, partitions=parts)
         assert got == pytest.approx(expected, rel=1e-12)
     assert exact_quantiles(df.where("x is null"), "x", [0.5]) is None
     one = spark.createDataFrame([(4.0,)], "x double")
     assert exact_quantiles(one, "x", [0.0, 0.5, 1.0]) == [4.0, 4.0, 4.0]
-    assert exact_quantiles(one, "x", [0.0, 0.5, 1.0], max_single_task_values=0) == [4.0, 4.0, 4.0]
 
 
 def test_fit_edges_for_several_columns(spark):
@@ -268,8 +267,6 @@ def test_fit_edges_for_several_columns(spark):
     many = fit_quantile_edges_many(df, ["a", "b"], 3)
     for c in ("a", "b"):
         assert many[c] == pytest.approx(fit_quantile_edges(df, c, 3), rel=1e-12)
-    forced = fit_quantile_edges_many(df, ["a", "b"], 3, max_single_task_values=0)
-    assert forced["a"] == pytest.approx(many["a"], rel=1e-12) and forced["b"] == pytest.approx(many["b"], rel=1e-12)
     empty = fit_quantile_edges_many(df.where("a is null"), ["a"], 3)
     assert empty == {"a": None}
 
@@ -282,7 +279,7 @@ def test_exact_quantiles_with_a_hot_value(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(6)
     probs = [0.0, 0.25, 1 / 3, 0.5, 0.75, 1.0]
     expected = df.agg(F.percentile("x", probs).alias("q")).first().q
-    got = exact_quantiles(df, "x", probs, partitions=4, max_single_task_values=0)
+    got = exact_quantiles(df, "x", probs, partitions=4)
     assert got == pytest.approx(expected, rel=1e-12)
 
 
@@ -306,3 +303,18 @@ def test_one_invoice_with_very_many_items(spark):
     pairs = relate.cooccurring_pairs(members, "g", "m")
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 10_000 * 9_999 // 2 and max(per_task) < 0.6 * sum(per_task)
+
+
+@pytest.mark.parametrize("partitions", [None, 9])
+def test_quantiles_of_groups_of_very_different_size(spark, partitions):
+    # Made-up groups: one holds most rows and most distinct values, one a single row, one no value, one has no key.
+    big = spark.range(20_000).select(F.lit("big").alias("g"), (F.col("id") * 7919 % 20_011 / 4).alias("x"), (F.col("id") % 3).alias("y"))
+    rest = [("one", 5.0, None), ("none", None, 1), (None, 1.0, 2), (None, 2.0, 2), (None, None, 4)]
+    df = big.union(spark.createDataFrame(rest, "g string, x double, y long"))
+    probs = [0.0, 0.1, 1 / 3, 0.5, 0.99, 1.0]
+    expected = {r.g: r for r in df.groupBy("g").agg(*(F.percentile(F.col(c).cast("double"), probs).alias(c) for c in "xy")).collect()}
+    found = {r.g: r for r in stats.quantiles(df, ["g"], {"x": "x", "y": "y"}, probs, partitions).collect()}
+    assert set(found) == set(expected)
+    for g, row in found.items():
+        for c in "xy":
+            assert row[c] == (expected[g][c] and pytest.approx(expected[g][c], rel=1e-12))
