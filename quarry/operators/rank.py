@@ -3,10 +3,13 @@ unions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import cut_lineage
 
 ColumnOrName = Column | str
 
@@ -77,16 +80,51 @@ def head_tail(df: DataFrame, n: int, order_by: Sequence[ColumnOrName], from_end:
     return last.orderBy(*[c.asc_nulls_first() for c in cols])
 
 
+def with_row_numbers(
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_no", totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``df`` with each row's place in ``order_by`` order, from 0, without a window over all rows.
+    ``totals`` maps new columns to those whose running sums, this row included, they hold.
+
+    Rows are sorted in ranges; a row's number is its place in its range plus the sizes of the
+    ranges before it, and sums are put together alike.  Rows equal in ``order_by`` are told apart by a hash of all columns, so
+    that many of them spread over several ranges.  The sorted rows are checkpointed."""
+    hashed = F.xxhash64(*(F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, T.MapType)))
+    order = [*(_c(c) for c in order_by), hashed]
+    at = F.monotonically_increasing_id()  # the range's number in the upper bits, the place in it below
+    ranges = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at))
+    ranges = ranges.withColumn("_range", F.shiftright("_at", 33))
+    totals = totals or {}
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(  # one row per range
+        F.min("_at").alias("_start"), F.count("*").alias("_n"), *(F.sum(column).alias(new) for new, column in totals.items())
+    )
+    starts = sizes.select(
+        "_range",
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start")).alias("_shift"),
+        *(F.coalesce(F.sum(new).over(before), F.lit(0)).alias(f"_before_{new}") for new in totals),
+    )
+    upto = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    within = ranges.select("*", *(F.coalesce(F.sum(column).over(upto), F.lit(0)).alias(new) for new, column in totals.items()))
+    return within.join(starts, "_range").select(
+        *(F.col(f"`{c}`") for c in df.columns),
+        (F.col("_at") + F.col("_shift")).alias(name),
+        *((F.col(new) + F.col(f"_before_{new}")).alias(new) for new in totals),
+    )
+
+
 def slice_rows(df: DataFrame, start: int, stop: int | None, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Half-open positional slice ``[start, stop)`` in ``order_by`` order; a negative
-    ``stop`` drops that many trailing rows (it needs the row count, one extra job)."""
-    ordered = df.orderBy(*[_c(c) for c in order_by])
-    if stop is not None and stop < 0:
-        stop = df.count() + stop
-    out = ordered.offset(start) if start else ordered
+    """Half-open positional slice ``[start, stop)`` in ``order_by`` order; a negative bound
+    counts from the end.  Rows are numbered (:func:`with_row_numbers`), so a slice from the
+    middle of a large table does not pass through one task as an offset would."""
+    if start < 0 or (stop or 0) < 0:
+        n = df.count()
+        start = max(start + n, 0) if start < 0 else start
+        stop = stop + n if stop is not None and stop < 0 else stop
+    numbered = with_row_numbers(df, order_by, "_row_no").where(F.col("_row_no") >= start)
     if stop is not None:
-        out = out.limit(max(stop - start, 0))
-    return out
+        numbered = numbered.where(F.col("_row_no") < stop)
+    return numbered.orderBy("_row_no").drop("_row_no")
 
 
 def union_rows(first: DataFrame, *others: DataFrame) -> DataFrame:

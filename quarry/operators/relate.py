@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.rank import with_group_stat
+from quarry.operators.rank import with_group_stat, with_row_numbers
 
 
 def _on(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str], null_safe: bool) -> Column:
@@ -63,9 +63,15 @@ def join_full(left, right, on, right_on=None):
     return left.join(right, _on(left, right, on_l, r_on, False), "full")
 
 
-def concat_columns(left: DataFrame, right: DataFrame, row_key: str) -> DataFrame:
-    """Side-by-side concatenation aligned on a row identity column."""
-    return left.join(right, on=row_key, how="full")
+def concat_columns(
+    left: DataFrame, right: DataFrame, row_key: str | None = None, order_by: tuple[Sequence[str], Sequence[str]] | None = None
+) -> DataFrame:
+    """Side-by-side concatenation, aligned on a row identity column, or row by row in the orders
+    that ``order_by`` names for the left and the right table.  Rows without a partner get NULLs."""
+    if row_key is not None:
+        return left.join(right, on=row_key, how="full")
+    left, right = (with_row_numbers(df, order, "_row_no") for df, order in zip((left, right), order_by))
+    return left.join(right, "_row_no", "full").drop("_row_no")
 
 
 def filter_groups(df: DataFrame, keys: Sequence[str], agg_pred: Column) -> DataFrame:

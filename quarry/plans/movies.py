@@ -86,9 +86,9 @@ def per_decade(movies: DataFrame) -> DataFrame:
 
 def top_genres(movies: DataFrame, country: str = "USA", k: int = 5) -> DataFrame:
     """Genres by mean rating among movies whose first country is ``country``; a movie
-    without genres counts under a NULL genre."""
+    without genres counts under a NULL genre, and a genre listed twice counts twice."""
     d = distinct_movies(movies).where(F.try_element_at("country", F.lit(1)) == F.lit(country))
-    g = d.select("imdb_id", "rating", F.explode_outer(F.array_distinct("genres")).alias("genre"))
+    g = d.select("imdb_id", "rating", F.explode_outer("genres").alias("genre"))
     out = g.groupBy("genre").agg(F.avg("rating").alias("avg_rating"))
     return out.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("genre")).limit(k)
 

@@ -15,7 +15,7 @@ MOVIES_TOP_GENRES = f"""
 WITH {_DISTINCT},
 g AS (
     SELECT imdb_id, rating,
-           unnest(CASE WHEN genres IS NULL OR len(genres) = 0 THEN [NULL::VARCHAR] ELSE list_distinct(genres) END) AS genre
+           unnest(CASE WHEN genres IS NULL OR len(genres) = 0 THEN [NULL::VARCHAR] ELSE genres END) AS genre
     FROM dm WHERE country[1] = 'USA'
 )
 SELECT genre, avg(rating) AS avg_rating FROM g GROUP BY 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import first_digit_run, one_hot
 from quarry.operators.clean import dedupe_first
-from quarry.operators.rank import with_group_stat
+from quarry.operators.rank import with_group_stat, with_row_numbers
 from quarry.operators.relate import cooccurring_pairs
 from quarry.operators.reshape import exact_quantiles, quantile_cut
 from quarry.session import cut_lineage
@@ -200,6 +200,26 @@ def country_segments(segments: DataFrame) -> DataFrame:
     return wide.select("country", *[F.col(q.lower()).cast("bigint") for q in SEGMENTS])
 
 
+def revenue_concentration(invoices: DataFrame, lines: DataFrame, items: DataFrame, markup: float = 1.3) -> DataFrame:
+    """All customers from the largest to the smallest revenue, with the running shares of
+    customers and of revenue; ties in the order of their ids.
+
+    Places and running sums come from sorted ranges, so no task orders all customers.  The
+    share of revenue is NULL if all customers together have none."""
+    rev = revenue_lines(invoices, lines, items, markup).where(F.col("customer_id").isNotNull())
+    per_customer = cut_lineage(rev.groupBy("customer_id").agg(F.sum("revenue").cast(MONEY).alias("revenue")))
+    ranked = with_row_numbers(per_customer, [F.desc("revenue"), "customer_id"], "place", {"upto": "revenue"})
+    all_of_them = per_customer.agg(F.count("*").alias("n"), F.sum("revenue").cast("double").alias("revenue")).first()
+    position, total = F.col("place") + 1, F.lit(all_of_them["revenue"]).cast("double")
+    return ranked.select(
+        "customer_id",
+        F.col("revenue").cast("double").alias("revenue"),
+        position.alias("position"),
+        F.try_divide(position.cast("double"), F.lit(float(all_of_them["n"]))).alias("share_of_customers"),
+        F.try_divide(F.col("upto").cast("double"), total).alias("share_of_revenue"),
+    ).orderBy("position")
+
+
 # ---------------------------------------------------------------- baskets and cohorts
 
 
@@ -421,3 +441,7 @@ def run_items_bought_together(spark, base):
 
 def run_customer_cohorts(spark, base):
     return customer_cohorts(read_table(spark, base, "invoices"))
+
+
+def run_revenue_concentration(spark, base):
+    return revenue_concentration(*_tables(spark, base))

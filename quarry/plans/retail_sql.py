@@ -212,3 +212,13 @@ SELECT strftime(first, '%Y-%m') AS cohort, k::INT AS months_later, coalesce(n, 0
        coalesce(n, 0) / size AS retention
 FROM spine LEFT JOIN n USING (first, k)"""
 )
+
+REVENUE_CONCENTRATION = (
+    _REVENUE
+    + """,
+c AS (SELECT customer_id, sum(revenue) AS revenue FROM rev WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, CAST(revenue AS DOUBLE) AS revenue, row_number() OVER w AS position,
+       row_number() OVER w / count(*) OVER () AS share_of_customers,
+       CAST(sum(revenue) OVER w AS DOUBLE) / nullif(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS share_of_revenue
+FROM c WINDOW w AS (ORDER BY revenue DESC, customer_id ROWS UNBOUNDED PRECEDING)"""
+)

@@ -251,3 +251,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert_same(jobs.run_hotel_rating_windowed_stream(spark, base), duck(base), monthly)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_genre_listed_twice_counts_twice(spark):
+    from quarry.plans import movies
+
+    rows = [("1", ["USA"], 9.0, ["Drama", "Drama"]), ("2", ["USA", "UK"], 6.0, ["Drama"]), ("3", ["UK"], 1.0, ["Drama"]), ("4", ["USA"], 5.0, [])]
+    table = spark.createDataFrame(rows, "imdb_id string, country array<string>, rating double, genres array<string>")
+    assert {tuple(r) for r in movies.top_genres(table).collect()} == {("Drama", 8.0), (None, 5.0)}

@@ -318,3 +318,23 @@ def test_quantiles_of_groups_of_very_different_size(spark, partitions):
     for g, row in found.items():
         for c in "xy":
             assert row[c] == (expected[g][c] and pytest.approx(expected[g][c], rel=1e-12))
+
+
+def test_row_numbers_slices_and_rows_side_by_side(spark):
+    # Made-up rows in no order, a third of them tied, over several ranges.
+    df = spark.range(3000).select((F.col("id") * 7919 % 3001).alias("x"), F.col("id").alias("n")).withColumn("x", F.greatest("x", F.lit(1000)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = rank.with_row_numbers(df, [F.desc("x")])
+        rows = sorted(numbered.collect(), key=lambda r: r.row_no)
+        assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+        assert [r.row_no for r in rows] == list(range(3000)) and len({r.n for r in rows}) == 3000
+        assert [r.x for r in rows] == sorted((r.x for r in rows), reverse=True)
+        values = sorted(r.x for r in rows)
+        for start, stop in ((0, 5), (1500, 1600), (2990, None), (-10, None), (100, -2800), (2999, 9999), (5, 5)):
+            assert [r.x for r in rank.slice_rows(df, start, stop, ["x"]).collect()] == values[start:stop]
+        other = spark.range(10, 13).select((-F.col("id")).alias("m"))
+        beside = relate.concat_columns(df.where("n < 5"), other, order_by=(["n"], ["m"]))
+        assert {(r.n, r.m) for r in beside.collect()} == {(0, -12), (1, -11), (2, -10), (3, None), (4, None)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
