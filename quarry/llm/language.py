@@ -7,7 +7,6 @@ likelihood, less a penalty per language, is largest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +19,15 @@ from quarry.sources import read_table
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 
 #: Bytes as the model reads them: a-z lower-cased, other ASCII as a space, the rest as they are.
 FOLD = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], dtype=np.uint32)
 
 
+def has_letter(text: bytes | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text.decode()))
+
+
 def gram_codes(text: bytes) -> np.ndarray:
     """Buckets of the byte trigrams of a text; those made of spaces alone count for nothing."""
     folded = FOLD[np.frombuffer(b" " + text + b" ", dtype=np.uint8)]
@@ -75,7 +77,7 @@ class LanguageModel:
 
     def shares(self, text: bytes | None) -> dict[str, float]:
         """The languages of a text with their shares, largest first; none without a letter."""
-        if not text or not self.languages or not LETTER.search(text.decode()):
+        if not self.languages or not has_letter(text):
             return {}
         n = np.bincount(gram_codes(text), minlength=BUCKETS)
         buckets = np.flatnonzero(n)
@@ -128,13 +130,17 @@ def identify_held_out(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts in which no language can be told."""
+    """``docs`` without the texts in which no language can be told: those that are NULL or have
+    no letter.  Where no row names a language there is nothing to learn from, and all texts with
+    a letter stay."""
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs.where(in_training(F.col("doc_id"), 5, 0))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             texts = raw_list(batch.column(batch.schema.get_field_index("text")))
-            yield batch.filter(pa.array([bool(shared.value.shares(text)) for text in texts], pa.bool_()))
+            kept = [bool(model.shares(text)) if model.languages else has_letter(text) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

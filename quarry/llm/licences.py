@@ -32,6 +32,8 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
     ("GPL-3.0", "under the GNU General Public License, version 3"),
     ("MIT", "under the MIT License"),
+    # The bare name also stands for the institute, so it needs a word of licensing before it.
+    *(("MIT", f"{verb} under MIT") for verb in ("licensed", "licenced", "released", "distributed", "available")),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -64,7 +66,7 @@ NAMES = {
     "ISC": ("ISC License",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1", "LGPLv2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0", "LGPLv3"),
-    "MIT": ("MIT License", "MIT"),
+    "MIT": ("MIT License", "MIT licence"),
     "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL-2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
     "Zlib": ("zlib License",),

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
+import secrets
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +40,17 @@ IBAN_LENGTHS = {
     25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC",
 }
-#: Every repetition is bounded, so that a long text costs no more than its length.  Of two
-#: kinds that start at the same place the first one counts.
+#: Repetitions are bounded but for secrets and keys, whose values are read once.  Of two kinds
+#: that start at the same place the first one counts.
 PATTERNS = {
     kind: re.compile(pattern)
     for kind, pattern in {
-        "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?P<value>[\s\S]{16,8192}?)-----END",
+        "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?P<value>(?:(?!-----BEGIN)[\s\S]){16,}?)-----END",
         "access_key": r"\b(?:A[KS]IA[0-9A-Z]{16}\b|(?:gh[opsru]_|github_pat_|glpat-|sk_live_|sk-|xox[abprs]-|AIza)[\w-]{16,255})",
         "secret": r"(?i:(?P<word>pass(?:word|wd|phrase)?|pwd)|secret|token|(?:api|access|private|secret|auth|account)[_-]?key)[\"']?"
-        r"(?: {0,3}(?:=>|:=|[=:]) {0,3})(?:\"(?P<double>[^\"\n]{4,512})\"|'(?P<single>[^'\n]{4,512})'"
+        r"(?: {0,3}(?:=>|:=|[=:]) {0,3})(?:\"(?P<double>[^\"\n]{4,})\"|'(?P<single>[^'\n]{4,})'"
         # Without quotes, a word without digits is a value only after one for a password.
-        r"|(?(word)|(?=[^\s\"'<>,;\d]{0,512}\d))(?P<bare>[^\s\"'<>,;]{4,512}))",
+        r"|(?(word)|(?=[^\s\"'<>,;\d]*+\d))(?P<bare>[^\s\"'<>,;]{4,}))",
         "email": r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
         "iban": r"\b(?:" + "|".join(rf"(?:{c})\d\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items()) + r")(?!\w)",
         "address6": r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:(?:\d{1,3}\.){3}\d{1,3}|[0-9A-Fa-f]{1,4}|(?<=::))(?!\w|:[\w:]|\.\d)",
@@ -89,16 +91,48 @@ PARTS = ("private_key", "secret")
 LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 
+@lru_cache(maxsize=None)
+def letters_like(c: str) -> str:
+    """Letters or digits of the same case that share a block of 128 characters with ``c``, and so
+    its script; they stand for those of scripts without an alphabet above."""
+
+    def kind(c: str) -> tuple[bool, bool, bool]:
+        return c.isupper(), c.islower(), c.isdigit()
+
+    start = ord(c) & ~127
+    return "".join(x for x in map(chr, range(start, start + 128)) if x.isalnum() and kind(x) == kind(c))
+
+
 def permuted(value: str, key: bytes, alphabets: tuple[str, ...] = ALPHABETS) -> str:
-    """A keyed one-to-one change of the letters and digits of ``value``; the rest stays."""
-    places = [(i, a, a.index(c.lower())) for i, c in enumerate(value) for a in alphabets if c.lower() in a]
-    numbers = [at for _, _, at in places]
-    shape = key + "".join(str(alphabets.index(a)) for _, a, _ in places).encode()
-    for turn in range(8):
-        moved, fixed = range(turn % 2, len(places), 2), bytes(numbers[(turn + 1) % 2 :: 2])
-        stream = hashlib.shake_256(shape + bytes([turn]) + fixed).digest(2 * len(places) + 2)
-        for i in moved:
-            numbers[i] = (numbers[i] + int.from_bytes(stream[2 * i : 2 * i + 2], "little")) % len(places[i][1])
+    """A keyed one-to-one change of the letters and digits of ``value``; the rest stays.  No
+    value with a letter or digit stays as it is: a keyed shuffle is made, the result counted
+    up by one, and the shuffle undone.  Repeated, it passes through all values of the format."""
+    places = []
+    for i, c in enumerate(value):
+        low = c.lower()
+        alphabet = next((a for a in alphabets if low in a), None)
+        if alphabet is None and alphabets is ALPHABETS and c.isalnum():
+            alphabet, low = letters_like(c), c
+        if alphabet and len(alphabet) > 1:
+            places.append((i, alphabet, alphabet.index(low)))
+    if not places:
+        return value
+    numbers, sizes = [at for _, _, at in places], [len(alphabet) for _, alphabet, _ in places]
+    shape = key + "".join(alphabet[0] for _, alphabet, _ in places).encode()
+
+    def shuffle(turns: range, sign: int) -> None:
+        for turn in turns:
+            fixed = bytes(numbers[(turn + 1) % 2 :: 2])
+            stream = hashlib.shake_256(shape + bytes([turn]) + fixed).digest(2 * len(places) + 2)
+            for i in range(turn % 2, len(places), 2):
+                numbers[i] = (numbers[i] + sign * int.from_bytes(stream[2 * i : 2 * i + 2], "little")) % sizes[i]
+
+    shuffle(range(4), 1)
+    for i, size in enumerate(sizes):  # the next number, with carry
+        numbers[i] = (numbers[i] + 1) % size
+        if numbers[i]:
+            break
+    shuffle(range(3, -1, -1), -1)
     out = list(value)
     for (i, alphabet, _), at in zip(places, numbers):
         out[i] = alphabet[at].upper() if value[i].isupper() else alphabet[at]
@@ -259,17 +293,37 @@ def find_values(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def replace_all(text: str | None, key: bytes) -> tuple[str | None, int]:
-    """The text with surrogates, and how many values were replaced."""
-    out, at, n = [], 0, 0
-    for kind, start, end in find_values(text or ""):
-        out += [text[at:start], surrogate(kind, text[start:end], key)]
-        at, n = end, n + 1
-    return ("".join([*out, text[at:]]), n) if n else (text, 0)
+    """The text with surrogates, and how many values were replaced.  A family name that was found
+    with a given name is also replaced where it stands alone."""
+    values = list(find_values(text or ""))
+    if not values:
+        return text, 0
+    families = {text[start:end].split(" ")[1] for kind, start, end in values if kind == "name"}
+    alone = re.compile(rf"\b(?:{'|'.join(sorted(families))})\b") if families else None
+    n = len(values)
+
+    def between(part: str) -> str:
+        nonlocal n
+        if alone:
+            part, more = alone.subn(lambda found: permuted(found[0], key + b"name"), part)
+            n += more
+        return part
+
+    out, at = [], 0
+    for kind, start, end in values:
+        out += [between(text[at:start]), surrogate(kind, text[start:end], key)]
+        at = end
+    return "".join([*out, between(text[at:])]), n
 
 
 def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; NULL and empty texts stay.  ``key`` is the
-    secret that fixes the replacements.  ``count`` names a column to add with their number."""
+    secret that fixes the replacements, and must not be empty.  ``count`` names a column for
+    their number, in place of one of that name."""
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    if count:
+        docs = docs.drop(count)
     fields = docs.limit(0).selectExpr("*", f"0L as `{count}`").schema if count else docs.schema
     schema, secret, at = to_arrow(fields), key.encode(), docs.columns.index("text")
 
@@ -285,7 +339,12 @@ def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> Data
     return docs.mapInArrow(run, fields)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key in ``quarry.surrogate.key``.  Without one a new random key is made, so nobody can
+    undo the replacements, and the next run makes others."""
+    return spark.conf.get("quarry.surrogate.key", None) or secrets.token_hex(32)
+
+
 def run_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of ``folder`` with surrogates; the key comes from ``quarry.surrogate.key``."""
-    key = spark.conf.get("quarry.surrogate.key", "quarry")
-    return with_surrogates(read_table(spark, folder, "documents"), key, "n_replaced")
+    """All documents of ``folder`` with surrogates, under the session's key."""
+    return with_surrogates(read_table(spark, folder, "documents"), session_key(spark), "n_replaced")
