@@ -15,12 +15,12 @@ from quarry.sources import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language can be told."""
+    """Documents in which a language can be told; NULL texts and those without a letter go."""
     return language.keep_identified(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, the one with the largest doc_id; rows without an id stay."""
     return exact_dedup.drop_copies(docs)
 
 
@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
-    return surrogates.with_surrogates(docs, spark.conf.get("quarry.surrogate.key", "quarry"))
+    """All documents, with surrogates for personal data under the session's key."""
+    return surrogates.with_surrogates(docs, surrogates.session_key(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
