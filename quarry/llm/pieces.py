@@ -1,15 +1,19 @@
-"""Texts as ids of a SentencePiece vocabulary, and back.
-
-Texts are cut into words, each with the space before it.  For every distinct word all short
-substrings are joined to the table of pieces; those that match are the edges of a lattice, and a
-fold over the word's places keeps the best-scored path to each.  Characters without a piece are
-spelled in bytes, so every text comes back exactly.
+"""Texts as ids of a SentencePiece byte-pair vocabulary, and back.
+
+Texts are cut into words wherever no piece can cross, so URLs, code and scripts without spaces
+keep every piece they can have.  For each distinct word all short substrings are joined to the
+table of pieces; those that match are the edges of a lattice.  Byte-pair encoding joins
+neighbours in the order of their scores, so the path it takes is not that of the highest sum: it
+is the only one on which any two neighbours, encoded as one text, come out as the same two pieces.
+Links between edges that fail this are dropped, and a fold over the word's places follows the rest.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +23,10 @@ from pyspark.sql import functions as F
 from quarry.llm.base import in_blocks, per_batch, per_block, record_batch, to_arrow, written
 from quarry.sources import read_table
 
-#: A word of up to 32 characters with the space before it, or a run of spaces; longer ones are cut.
-WORD = re.compile(r" ?[^ ]{1,31}| {1,32}")
-#: Score of a character spelled in bytes, below that of any piece.
-SPELLED = -1e6
+#: Spaces belong to the word behind them.
+SPACED = re.compile(r" *[^ ]+| +")
+#: Places of a word that are folded at once; longer words take several rounds.
+SECTION = 64
 
 
 def default_vocabulary() -> str:
@@ -30,93 +34,189 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def load_pieces(path: str) -> tuple[list[tuple[str, int, float]], list[bytes]]:
-    """(piece, id, score) of the pieces that stand for text, and the bytes of every id."""
+@cache
+def _processor(model: bytes):
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
-    pieces, spelled = [], []
-    for i in range(model.get_piece_size()):
-        piece = model.id_to_piece(i).replace("▁", " ")
-        if model.is_byte(i):
-            spelled.append(bytes([int(piece[3:5], 16)]))
-        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-            spelled.append(b"")
-        else:
-            spelled.append(piece.encode())
-            pieces.append((piece, i, model.get_score(i)))
-    return pieces, spelled
-
-
-def encode_words(words: DataFrame, vocabulary: str) -> DataFrame:
-    """(word, ids) for the distinct ``word`` values, each of at most 32 characters."""
-    pieces, _ = load_pieces(vocabulary)
-    longest = max(len(piece) for piece, _, _ in pieces)
-    table = words.sparkSession.createDataFrame(pieces, "piece string, id int, score double")
-    size = F.char_length("word")
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(1), size)))
-    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))))
-    spans = spans.withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
+    return SentencePieceProcessor(model_proto=model)
+
+
+def stay_apart(model: bytes, texts: list[str], ids: list[list[int]]) -> np.ndarray:
+    """Whether each of ``texts`` is encoded as the pieces ``ids``.  A line break, which joins
+    nothing, keeps the space before every text out of it."""
+    found = _processor(model).encode(["\n" + text for text in texts], num_threads=1)
+    return np.fromiter((f[2:] == i for f, i in zip(found, ids)), dtype=bool, count=len(ids))
+
+
+class Vocabulary:
+    """``pieces`` maps the text of each piece to its id, ``spelled`` holds the bytes of every id,
+    and ``byte_ids`` the id of every byte.  Pieces that encoding never gives are left out."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            self.model = file.read()
+        model = _processor(self.model)
+        self.spelled, self.byte_ids, pieces = [], {}, {}
+        for i in range(model.get_piece_size()):
+            piece = model.id_to_piece(i).replace("▁", " ")
+            if model.is_byte(i):
+                self.byte_ids[int(piece[3:5], 16)] = i
+                self.spelled.append(bytes([int(piece[3:5], 16)]))
+            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+                self.spelled.append(b"")
+            else:
+                self.spelled.append(piece.encode())
+                pieces[piece] = i
+        given = stay_apart(self.model, list(pieces), [[i] for i in pieces.values()])
+        self.pieces = {piece: i for (piece, i), is_given in zip(pieces.items(), given) if is_given}
+        self.longest = max(map(len, self.pieces))
+        self.neighbours = {piece[i : i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+
+
+def cut_words(text: str, neighbours: set[str], known: dict[str, list[str]]) -> Iterator[str]:
+    """The words of a text, with the space that encoding puts before it.  Two characters that are
+    ``neighbours`` in no piece are cut apart.  ``known`` keeps the cuts made so far."""
+    for spaced in SPACED.findall(" " + text.replace("▁", " ")) if text else ():
+        if spaced not in known:
+            cuts = [i for i in range(1, len(spaced)) if spaced[i - 1 : i + 1] not in neighbours]
+            known[spaced] = [spaced[i:j] for i, j in zip([0, *cuts], [*cuts, len(spaced)])]
+        yield from known[spaced]
+
+
+def build_lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, edges): for the distinct ``word`` values, the pieces they hold, by their ends."""
+    longest = vocabulary.longest
     # The vocabulary has a fixed size, whatever the corpus holds.
-    edges = spans.join(F.broadcast(table), "piece", "left").where("id is not null or length = 1")
-    edge = F.struct(
-        (F.col("start") + F.col("length") - 1).alias("end"),
-        F.col("start"),
-        F.coalesce("score", F.lit(SPELLED)).alias("score"),
-        F.coalesce("id", F.lit(-1)).alias("id"),
-    )
-    lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    # best holds the best path to every place reached so far, the first before the word; edges
-    # come in order of their end, so all paths to an edge's start are known when it is read.
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-
-    def reach(best, edge):
-        before = F.element_at(best, edge.start)
-        path = F.struct(
-            (before.score + edge.score).alias("score"),
-            F.concat(before.ids, F.array(F.when(edge.id < 0, -edge.end).otherwise(edge.id))).alias("ids"),
-        )
-        return (
-            F.when(F.size(best) == edge.end, F.concat(best, F.array(path)))
-            .when(F.element_at(best, -1).score < before.score + edge.score, F.concat(F.slice(best, 1, edge.end), F.array(path)))
-            .otherwise(best)
-        )
-
-    return lattice.select("word", F.element_at(F.aggregate("edges", origin, reach), -1).ids.alias("ids"))
-
-
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, ids) for every document; a NULL or empty text has no ids."""
+    table = F.broadcast(words.sparkSession.createDataFrame(list(vocabulary.pieces.items()), "piece string, id int"))
+    base = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(SECTION)))
+    sections = words.select("word", base.alias("base"))
+    sections = sections.withColumn("part", F.substring("word", F.col("base") + 1, F.lit(SECTION + longest - 1)))
+    size = F.char_length("part")
+    starts = sections.withColumn("start", F.explode(F.sequence(F.lit(1), F.least(size, F.lit(SECTION)))))
+    lengths = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1)))
+    spans = starts.withColumn("length", lengths).withColumn("piece", F.substring("part", F.col("start"), F.col("length")))
+    start = F.col("base") + F.col("start") - 1
+    edge = F.struct((start + F.col("length")).alias("end"), start.alias("start"), "id")
+    return spans.join(table, "piece").groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+
+
+def link_edges(lattice: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, sections): for each section of a word the edges that may follow another one, with
+    the piece before them.  Places count from ``longest`` before the section."""
+    fields = lattice.sparkSession.createDataFrame(
+        [], "word string, sections array<array<struct<start: int, before: int, id: int>>>"
+    ).schema
+    target = to_arrow(fields)
+    model, longest = vocabulary.model, vocabulary.longest
+    text_of = {i: piece for piece, i in vocabulary.pieces.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, bool] = {}
+        for batch in batches:
+            edges = batch.column(1)
+            end, start, piece = (c.to_numpy().astype(np.int64) for c in edges.flatten().flatten())
+            sizes = edges.value_lengths().to_numpy()
+            word = np.repeat(np.arange(len(sizes)), sizes)
+            # Places of all words in one row of numbers; edges are in order of their ends.
+            width = int(end.max()) + 1
+            ends, starts = word * width + end, word * width + start
+            first, last = np.searchsorted(ends, starts), np.searchsorted(ends, starts, side="right")
+            n = np.where(start == 0, 1, last - first)
+            edge = np.repeat(np.arange(len(n)), n)
+            at = np.minimum(np.repeat(first, n) + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n), len(ends) - 1)
+            before = np.where(start[edge] == 0, -1, piece[at])
+            pairs, which = np.unique(before << 32 | piece[edge], return_inverse=True)
+            new = [p for p in pairs.tolist() if p >= 0 and p not in seen]
+            split = [[p >> 32, p & 0xFFFFFFFF] for p in new]
+            seen.update(zip(new, stay_apart(model, [text_of[a] + text_of[b] for a, b in split], split).tolist()))
+            fit = np.fromiter((p < 0 or seen[p] for p in pairs.tolist()), dtype=bool, count=len(pairs))[which]
+            edge, before = edge[fit], before[fit]
+            section = (end[edge] - 1) // SECTION
+            # Each word has all its sections, as every place of it is the end of some link.
+            new_section = np.flatnonzero(np.diff(word[edge] * width + section, prepend=-1))
+            links = pa.StructArray.from_arrays(
+                [pa.array(c, pa.int32()) for c in (start[edge] - section * SECTION + longest, before, piece[edge])],
+                ["start", "before", "id"],
+            )
+            inner = pa.ListArray.from_arrays(pa.array(np.append(new_section, len(edge)), pa.int32()), links)
+            outer = np.searchsorted(word[edge][new_section], np.arange(len(sizes) + 1))
+            sections = pa.ListArray.from_arrays(pa.array(outer, pa.int32()), inner)
+            yield pa.RecordBatch.from_arrays([batch.column(0), sections.cast(target.field(1).type)], schema=target)
+
+    return lattice.mapInArrow(run, fields)
+
+
+def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, ids) for the distinct ``word`` values that consist of pieces."""
+    longest = vocabulary.longest
+    linked = link_edges(build_lattice(words, vocabulary), vocabulary)
+
+    # The fold keeps the last piece of the path to every place.  Exactly one link fits each place.
+    def reach(path, link):
+        return F.when(F.element_at(path, link.start) == link.before, F.concat(path, F.array(link.id))).otherwise(path)
+
+    def through(path, section):
+        near = F.aggregate(section, F.slice(path, -longest, longest), reach)
+        return F.concat(path, F.slice(near, longest + 1, SECTION))
+
+    origin = F.array_repeat(F.lit(-1), longest)
+    paths = linked.select("word", F.aggregate("sections", origin, through).alias("path"))
+    lengths = {i: len(piece) for piece, i in vocabulary.pieces.items()}
+
+    def walk_back(columns: list[list]) -> dict[str, list]:
+        found = []
+        for path in columns[1]:
+            ids, at = [], len(path) - 1
+            while path[at] >= 0:
+                ids.append(path[at])
+                at -= lengths[path[at]]
+            found.append(ids[::-1])
+        return {"word": [word.decode() for word in columns[0]], "ids": found}
+
+    return per_batch(paths, ["word", "path"], walk_back, "word string, ids array<int>")
+
+
+def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """(doc_id, ids) for every document, as the SentencePiece library gives them; a NULL or empty
+    text has no ids.  Characters without a piece are spelled in bytes."""
+    vocabulary = Vocabulary(vocabulary_file)
+    neighbours, byte_ids = vocabulary.neighbours, vocabulary.byte_ids
     blocks = in_blocks(docs)
-    _, spelled = load_pieces(vocabulary)
-    byte_ids = {b[0]: i for i, b in reversed(list(enumerate(spelled))) if len(b) == 1}
 
-    def distinct(ids: list, texts: list) -> dict[str, np.ndarray]:
-        return {"word": list({word for text in texts for word in WORD.findall((text or b"").decode())})}
+    def distinct(ids: list, texts: list) -> dict[str, list]:
+        known: dict[str, list[str]] = {}
+        return {"word": list({word for text in texts for word in cut_words((text or b"").decode(), neighbours, known)})}
 
     words = written(per_block(blocks, distinct, "word string"), "words")
-    encoded = written(encode_words(words.select("word").distinct(), vocabulary), "encoded-words")
-    wanted = words.join(encoded.hint("merge"), "word")
+    encoded = encode_words(words.select("word").distinct(), vocabulary)
+    wanted = words.join(written(encoded, "encoded-words").hint("merge"), "word")
     fields = blocks.sparkSession.createDataFrame([], "doc_id long, ids array<int>").schema
     target = to_arrow(fields)
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        known = {}
-        for word, ids in zip(found["word"].to_pylist(), found["ids"].to_pylist()):
-            # A negative number is the place of a character to be spelled in bytes.
-            known[word] = [j for i in ids for j in ([i] if i >= 0 else [byte_ids[b] for b in word[-i - 1].encode()])]
-        rows = [[i for word in WORD.findall(text or "") for i in known[word]] for text in texts["text"].to_pylist()]
+        ids_of = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
+        known: dict[str, list[str]] = {}
+        rows = []
+        for text in texts["text"].to_pylist():
+            row: list[int] = []
+            for word in cut_words(text or "", neighbours, known):
+                if word not in ids_of:
+                    ids_of[word] = [byte_ids[b] for b in word.encode()]
+                row += ids_of[word]
+            rows.append(row)
         return pa.Table.from_batches([record_batch({"doc_id": texts["doc_id"].to_pylist(), "ids": rows}, target)])
 
     return blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(run, fields)
 
 
-def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, text) from (doc_id, ids)."""
-    _, spelled = load_pieces(vocabulary)
+def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
+    """(doc_id, text) from (doc_id, ids).  The mark U+2581, which stands for a space in the
+    vocabulary, comes back as a space."""
+    spelled = Vocabulary(vocabulary_file).spelled
 
     def run(columns: list[list]) -> dict[str, list]:
-        return {"doc_id": columns[0], "text": [b"".join(spelled[i] for i in ids or []).decode(errors="replace") for ids in columns[1]]}
+        texts = [b"".join(spelled[i] for i in ids or []).decode(errors="replace")[1:] for ids in columns[1]]
+        return {"doc_id": columns[0], "text": texts}
 
     return per_batch(encoded, ["doc_id", "ids"], run, "doc_id long, text string")
 
