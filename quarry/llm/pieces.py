@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.base import in_blocks, per_batch, per_block, record_batch, to_arrow, written
+from quarry.llm.base import in_blocks, per_batch, per_block, to_arrow, written
 from quarry.sources import read_table
 
 #: Spaces belong to the word behind them.
 SPACED = re.compile(r" *[^ ]+| +")
 #: Places of a word that are folded at once; longer words take several rounds.
 SECTION = 64
+#: Cuts kept in memory; frequent words are soon back after a clearing.
+MOST_CUTS = 100_000
 
 
 def default_vocabulary() -> str:
@@ -78,6 +81,8 @@ def cut_words(text: str, neighbours: set[str], known: dict[str, list[str]]) -> I
     ``neighbours`` in no piece are cut apart.  ``known`` keeps the cuts made so far."""
     for spaced in SPACED.findall(" " + text.replace("▁", " ")) if text else ():
         if spaced not in known:
+            if len(known) >= MOST_CUTS:
+                known.clear()
             cuts = [i for i in range(1, len(spaced)) if spaced[i - 1 : i + 1] not in neighbours]
             known[spaced] = [spaced[i:j] for i, j in zip([0, *cuts], [*cuts, len(spaced)])]
         yield from known[spaced]
@@ -196,15 +201,15 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         ids_of = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
         known: dict[str, list[str]] = {}
-        rows = []
-        for text in texts["text"].to_pylist():
-            row: list[int] = []
-            for word in cut_words(text or "", neighbours, known):
+        flat, ends = array("i"), [0]
+        for text in texts["text"]:
+            for word in cut_words(text.as_py() or "", neighbours, known):
                 if word not in ids_of:
                     ids_of[word] = [byte_ids[b] for b in word.encode()]
-                row += ids_of[word]
-            rows.append(row)
-        return pa.Table.from_batches([record_batch({"doc_id": texts["doc_id"].to_pylist(), "ids": rows}, target)])
+                flat.extend(ids_of[word])
+            ends.append(len(flat))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
+        return pa.table([texts["doc_id"], ids.cast(target.field(1).type)], schema=target)
 
     return blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(run, fields)
 
