@@ -128,15 +128,40 @@ def match_documents(digests: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+def count_in(registry: Registry, digests: DataFrame) -> Registry:
+    """``registry`` with the rows of ``digests`` that it knows counted in their slots; a larger
+    doc_id among them takes over as the document that stays."""
+    groups = group_digests(digests).withColumn("leaf", F.pmod("leaf_key", F.lit(registry.n_leaves)))
+    at = _slot(F.col("a"), F.col("b"), F.col("seed"), F.size("slots"))
+    known = groups.join(registry.leaves, "leaf").where(F.col("slots")[at].digest == F.col("digest"))
+    entry = F.struct(at.alias("slot"), F.struct("keep_id", "group_size"))
+    changes = known.groupBy("leaf").agg(F.map_from_entries(F.collect_list(entry)).alias("changes"))
+
+    def merged(slot: Column) -> Column:
+        more = F.col("changes")[slot.slot]
+        return F.struct(
+            slot.slot.alias("slot"),
+            slot.digest.alias("digest"),
+            F.greatest(slot.keep_id, more.keep_id).alias("keep_id"),
+            (slot.group_size + F.coalesce(more.group_size, F.lit(0))).alias("group_size"),
+        )
+
+    leaves = registry.leaves.join(changes, "leaf", "left").select("leaf", "seed", F.transform("slots", merged).alias("slots"))
+    return Registry(written(leaves, "digest-registry"), registry.n_leaves)
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Exact copies within one table.
 
-    The texts that occur more than once are registered, so the index holds no text that has
-    no copy; every document is then looked up in it.
+    Documents with ids up to the mean are the history: all their distinct digests are registered.
+    Later documents are looked up there and counted in; those whose text is new are grouped among
+    themselves.  Where the history ends changes the work, not the result.
     """
     digests = written(digest_documents(docs), "digests")
-    repeated = group_digests(digests).where("group_size > 1")
-    return match_documents(digests, build_registry(repeated))
+    middle = digests.agg(F.avg("doc_id")).first()[0]
+    old = F.coalesce(F.col("doc_id") <= F.lit(middle).cast("double"), F.lit(False))
+    registry = build_registry(group_digests(digests.where(old)))
+    return match_documents(digests, count_in(registry, digests.where(~old)))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
