@@ -3,7 +3,8 @@
 Vectors get binary codes from rotations learned on a bounded sample.  A code is split into
 bytes and each byte is indexed.  Two codes within a Hamming radius must be close in at least
 one byte, so probing close byte values finds every code within the radius; the candidates are
-then ranked by their real inner products.  The index is built in blocks of rows, and every
+then ranked by their real inner products.  The index is built in blocks of rows of similar
+length, so a few long rows, which are near to many queries, are not lost among short ones; every
 query visits every block.
 """
 
@@ -23,36 +24,44 @@ from quarry.sources import read_table
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 4_096
 ROTATIONS = 2
+#: Rows that a query ranks in every block, for each neighbour wanted; smaller blocks are ranked whole.
+RANKED = 10
 #: Byte values by their number of set bits.
 BY_WEIGHT = [np.flatnonzero(np.bitwise_count(np.arange(256, dtype=np.uint8)) <= w) for w in range(9)]
 
 
 class Codes(NamedTuple):
-    """A learned code.  Rows are lengthened to a common norm, which turns the largest inner
-    product into the smallest angle; ``radius`` held 95 % of true neighbours in the sample."""
+    """A learned code.  Rows are lengthened to the norm of the longest row beside them, which
+    turns the largest inner product into the smallest angle; ``radius`` held 95 % of true
+    neighbours in the sample."""
 
     centre: np.ndarray
     rotation: np.ndarray
-    norm: float
     radius: int = 0
 
-    def encode(self, rows: np.ndarray, queries: bool = False) -> np.ndarray:
-        scale = np.linalg.norm(rows, axis=1) if queries else np.full(len(rows), self.norm)
-        rows = rows / scale[:, None]
-        rest = np.zeros(len(rows)) if queries else np.sqrt(np.maximum(0, 1 - (rows * rows).sum(axis=1)))
-        bits = (np.column_stack([rows, rest]) - self.centre) @ self.rotation > 0
+    def encode(self, rows: np.ndarray, norm: np.ndarray | float) -> np.ndarray:
+        """Codes of rows lengthened to ``norm``; a query's is its own."""
+        bits = (lengthened(rows, norm) - self.centre) @ self.rotation > 0
         return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
 
 
+def lengthened(rows: np.ndarray, norm: np.ndarray | float) -> np.ndarray:
+    """Rows divided by ``norm``, with one more component that brings them to length 1."""
+    rows = rows / np.broadcast_to(norm, len(rows))[:, None]
+    return np.column_stack([rows, np.sqrt(np.maximum(0, 1 - (rows * rows).sum(axis=1)))])
+
+
 def differing_bits(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)) @ np.ones(codes.shape[1] // 8, dtype=np.int32)
 
 
-def fit_codes(sample: np.ndarray, norm: float, k: int, seed: int = 7) -> Codes:
-    """Rotations that bring the sample close to the corners of a cube, and the search radius."""
+def fit_codes(sample: np.ndarray, longest: float, k: int, seed: int = 7) -> Codes:
+    """Rotations that bring the sample close to the corners of a cube, and the search radius.
+    Each row is lengthened to the upper end of its band of norms, as in the index."""
     rng, n, wide = np.random.default_rng(seed), len(sample), sample.shape[1] + 1
-    scaled = sample / norm
-    full = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))])
+    norms = np.linalg.norm(sample, axis=1)
+    upper = longest * 0.5 ** np.floor(np.maximum(0, np.log2(longest / norms)))
+    full = lengthened(sample, upper)
     centre, rotations = full.mean(axis=0), []
     _, _, main = np.linalg.svd((full - centre).T @ (full - centre))
     main = main[: wide - 1].T  # the direction without spread carries nothing
@@ -63,11 +72,11 @@ def fit_codes(sample: np.ndarray, norm: float, k: int, seed: int = 7) -> Codes:
             left, _, right = np.linalg.svd(flat.T @ np.where(flat @ turn > 0, 1.0, -1.0))
             turn = left @ right
         rotations.append(main @ turn)
-    codes = Codes(centre, np.hstack(rotations), norm)
-    tried = sample[rng.choice(n, min(n, 200), replace=False)]
-    near = np.argsort(-(tried @ sample.T), axis=1)[:, : k + 1]
-    known = codes.encode(sample)
-    apart = [differing_bits(known[rows], code) for rows, code in zip(near, codes.encode(tried, queries=True))]
+    codes = Codes(centre, np.hstack(rotations))
+    tried = rng.choice(n, min(n, 200), replace=False)
+    near = np.argsort(-(sample[tried] @ full[:, :-1].T), axis=1)[:, : k + 1]
+    known = codes.encode(sample, upper)
+    apart = [differing_bits(known[rows], code) for rows, code in zip(near, codes.encode(sample[tried], norms[tried]))]
     return codes._replace(radius=int(np.quantile(apart, 0.95)))
 
 
@@ -126,14 +135,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int
         return clean.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     clean = clean.where(F.size("vector") == length["n"])
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    total, longest = clean.agg(F.count("*"), F.max(norm)).first()
+    longest = clean.agg(F.max(norm)).first()[0]
     by_hash = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()
     codes = clean.sparkSession.sparkContext.broadcast(fit_codes(np.stack(by_hash["vector"]), longest, k))
 
-    n_blocks = -(-total // BLOCK_ROWS)
+    # Norms in one band differ by a factor of two at most, so there are a few bands, at most 2,100.
+    band = F.floor(F.greatest(F.lit(0.0), F.log2(F.lit(longest) / norm)))
+    sizes = clean.groupBy(band.alias("band")).count().orderBy("band").collect()
+    shares = [-(-row["count"] // BLOCK_ROWS) for row in sizes]
+    first, n_blocks = np.cumsum([0, *shares[:-1]]).tolist(), sum(shares)
+    bands = clean.sparkSession.createDataFrame(
+        [(row["band"], start, share) for row, start, share in zip(sizes, first, shares)], "band long, start long, share long"
+    )
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    index = clean.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector"
+    index = clean.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).withColumn("band", band)
+    index = index.join(F.broadcast(bands), "band").select(
+        (F.col("start") + F.pmod(F.xxhash64("vec_id"), "share")).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector"
     )
     asked = clean.where("is_query").select(
         F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")).alias("block"), F.lit(True).alias("asks"), "vec_id", "vector"
@@ -157,13 +174,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int
                 elif held:
                     if multi is None:
                         known_ids, known = (np.concatenate(x) for x in zip(*held))
-                        multi = MultiIndex(codes.value.encode(known))
+                        multi = MultiIndex(codes.value.encode(known, np.linalg.norm(known, axis=1).max()))
                     yield ranked(multi, known_ids, known, ids[low:high], rows[low:high])
 
     def ranked(multi: MultiIndex, known_ids: np.ndarray, known: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         out = []
-        for query_id, query, code in zip(ids, rows, codes.value.encode(rows, queries=True)):
-            near = multi.nearest(code, codes.value.radius, k + 1)
+        for query_id, query, code in zip(ids, rows, codes.value.encode(rows, np.linalg.norm(rows, axis=1))):
+            near = multi.nearest(code, codes.value.radius, RANKED * (k + 1))
             near = near[known_ids[near] != query_id]
             score = (known[near] * query).sum(axis=1)
             best = np.lexsort((known_ids[near], -score))[:k]
