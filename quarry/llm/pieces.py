@@ -28,8 +28,8 @@ from quarry.sources import read_table
 SPACED = re.compile(r" *[^ ]+| +")
 #: Places of a word that are folded at once; longer words take several rounds.
 SECTION = 64
-#: Cuts kept in memory; frequent words are soon back after a clearing.
-MOST_CUTS = 100_000
+#: Words whose ids are kept in memory; frequent ones are soon back after a clearing.
+MOST_KNOWN = 100_000
 
 
 def default_vocabulary() -> str:
@@ -76,16 +76,15 @@ class Vocabulary:
         self.neighbours = {piece[i : i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
 
 
-def cut_words(text: str, neighbours: set[str], known: dict[str, list[str]]) -> Iterator[str]:
-    """The words of a text, with the space that encoding puts before it.  Two characters that are
-    ``neighbours`` in no piece are cut apart.  ``known`` keeps the cuts made so far."""
-    for spaced in SPACED.findall(" " + text.replace("▁", " ")) if text else ():
-        if spaced not in known:
-            if len(known) >= MOST_CUTS:
-                known.clear()
-            cuts = [i for i in range(1, len(spaced)) if spaced[i - 1 : i + 1] not in neighbours]
-            known[spaced] = [spaced[i:j] for i, j in zip([0, *cuts], [*cuts, len(spaced)])]
-        yield from known[spaced]
+def spaced_words(text: str | None) -> list[str]:
+    """A text cut before its spaces, with the space that encoding puts before it."""
+    return SPACED.findall(" " + text.replace("▁", " ")) if text else []
+
+
+def cut(spaced: str, neighbours: set[str]) -> list[str]:
+    """The words of ``spaced``: two characters that are ``neighbours`` in no piece are cut apart."""
+    cuts = [i for i in range(1, len(spaced)) if spaced[i - 1 : i + 1] not in neighbours]
+    return [spaced[i:j] for i, j in zip([0, *cuts], [*cuts, len(spaced)])]
 
 
 def build_lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -189,8 +188,10 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     blocks = in_blocks(docs)
 
     def distinct(ids: list, texts: list) -> dict[str, list]:
-        known: dict[str, list[str]] = {}
-        return {"word": list({word for text in texts for word in cut_words((text or b"").decode(), neighbours, known)})}
+        spaced: set[str] = set()
+        for text in texts:
+            spaced.update(spaced_words((text or b"").decode()))
+        return {"word": list({word for s in spaced for word in cut(s, neighbours)})}
 
     words = written(per_block(blocks, distinct, "word string"), "words")
     encoded = encode_words(words.select("word").distinct(), vocabulary)
@@ -198,15 +199,20 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     fields = blocks.sparkSession.createDataFrame([], "doc_id long, ids array<int>").schema
     target = to_arrow(fields)
 
+    def spell(word: str) -> list[int]:
+        return [byte_ids[b] for b in word.encode()]
+
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         ids_of = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
-        known: dict[str, list[str]] = {}
+        known: dict[str, list[int]] = {}
         flat, ends = array("i"), [0]
         for text in texts["text"]:
-            for word in cut_words(text.as_py() or "", neighbours, known):
-                if word not in ids_of:
-                    ids_of[word] = [byte_ids[b] for b in word.encode()]
-                flat.extend(ids_of[word])
+            for spaced in spaced_words(text.as_py()):
+                if spaced not in known:
+                    if len(known) >= MOST_KNOWN:
+                        known.clear()
+                    known[spaced] = [i for word in cut(spaced, neighbours) for i in ids_of.get(word) or spell(word)]
+                flat.extend(known[spaced])
             ends.append(len(flat))
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
         return pa.table([texts["doc_id"], ids.cast(target.field(1).type)], schema=target)
