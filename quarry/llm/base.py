@@ -44,8 +44,8 @@ def numbered(df: DataFrame, *order: str) -> DataFrame:
     return ranges.join(offsets, "range").select(*df.columns, (F.col("at") + F.col("offset")).alias("position"))
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """doc_id, text and block, written; a block holds about ``BLOCK_BYTES`` of text, whatever
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """doc_id, text and block, written; a block holds about ``block_bytes`` of text, whatever
     ids the rows have."""
     fields = docs.sparkSession.createDataFrame([], "doc_id long, text string, block long").schema
 
@@ -53,7 +53,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
         first, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            block = pa.array(first + (seen + np.cumsum(sizes)) // BLOCK_BYTES, pa.int64())
+            block = pa.array(first + (seen + np.cumsum(sizes)) // block_bytes, pa.int64())
             seen += int(sizes.sum())
             yield pa.RecordBatch.from_arrays([*batch.columns, block], names=["doc_id", "text", "block"])
 

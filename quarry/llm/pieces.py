@@ -28,6 +28,8 @@ from quarry.sources import read_table
 SPACED = re.compile(r" *[^ ]+| +")
 #: Places of a word that are folded at once; longer words take several rounds.
 SECTION = 64
+#: Bytes of text that are encoded together; their distinct words and all their ids are in memory.
+BLOCK_BYTES = 12 << 20
 #: Words whose ids are kept in memory; frequent ones are soon back after a clearing.
 MOST_KNOWN = 100_000
 
@@ -185,7 +187,7 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     text has no ids.  Characters without a piece are spelled in bytes."""
     vocabulary = Vocabulary(vocabulary_file)
     neighbours, byte_ids = vocabulary.neighbours, vocabulary.byte_ids
-    blocks = in_blocks(docs)
+    blocks = in_blocks(docs, BLOCK_BYTES)
 
     def distinct(ids: list, texts: list) -> dict[str, list]:
         spaced: set[str] = set()
