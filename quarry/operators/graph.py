@@ -19,7 +19,8 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     node to which a large part of all links lead is no hot key.  A round shrinks the distance
     to the solution at least by ``damping``, so what the last round changed in all bounds the
     error of each rank; rounds go on until that bound is below ``tolerance`` times the smallest
-    rank.  Ranks are checkpointed after every round, in ``spark.checkpoint.dir``."""
+    rank.  Ranks are checkpointed after every round, in ``spark.checkpoint.dir``, and joined by
+    merging, as a broadcast in every round would pile up in the driver."""
     (node,) = nodes.columns
     n_out = links.groupBy(F.col("source").alias(node)).agg(F.count("*").alias("n_out"))
     n_in = links.groupBy(F.col("target").alias(node)).agg(F.count("*").alias("n_in"))
@@ -30,9 +31,9 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     links = cut_lineage(links.select(F.col("source").alias(node), "target"))
     while True:
         shares = ranks.where("n_out is not null").select(node, (F.col("rank") / F.col("n_out")).alias("sent"))
-        received = links.join(shares, node).groupBy(F.col("target").alias(node)).agg(F.sum("sent").alias("received"))
+        received = links.join(shares.hint("merge"), node).groupBy(F.col("target").alias(node)).agg(F.sum("sent").alias("received"))
         rank = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + stuck / n)
-        moved = ranks.withColumnRenamed("rank", "before").join(received, node, "left").withColumn("rank", rank)
+        moved = ranks.withColumnRenamed("rank", "before").join(received.hint("merge"), node, "left").withColumn("rank", rank)
         moved, seen = cut_lineage_measured(
             moved.drop("received"),
             change=F.sum(F.abs(F.col("rank") - F.col("before"))),
