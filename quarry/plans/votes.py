@@ -156,7 +156,8 @@ def consensus_labels(votes: DataFrame, rounds: int = 20, smoothing: float = 0.1)
     another (or the same) one is true, which follows from the posts' probabilities; these follow
     in turn from the workers' figures, multiplied as sums of logarithms.  Both steps are
     aggregates combined map-side, so a very active worker or a much answered post is no hot
-    task; adaptive execution splits such a key in the joins.
+    task; adaptive execution splits such a key in the joins.  These are merges, as a broadcast in
+    every round would pile up in the driver.
 
     Columns: ``item_text, label, confidence, n_answers``.  Equal probabilities go to the first
     of ``STANCES``.  Answers without a worker are those of one unknown worker."""
@@ -169,7 +170,7 @@ def consensus_labels(votes: DataFrame, rounds: int = 20, smoothing: float = 0.1)
     posts, priors = cut_lineage_measured(answers.groupBy("post").agg(*(c.alias(n) for n, c in shares.items())), **means)
 
     for _ in range(rounds if priors["p0"] is not None else 0):
-        judged = tallies.join(posts, "post")
+        judged = tallies.join(posts.hint("merge"), "post")
         sums = judged.groupBy("worker_id").agg(
             *(F.sum(F.when(F.col("stance") == k, F.col("n") * F.col(f"p{s}")).otherwise(0.0)).alias(f"c{s}{k}") for s in span for k in span)
         )
@@ -179,7 +180,7 @@ def consensus_labels(votes: DataFrame, rounds: int = 20, smoothing: float = 0.1)
             return (smoothing + F.col(f"c{s}{k}")) / (len(STANCES) * smoothing + reduce(add, (F.col(f"c{s}{j}") for j in span)))
 
         logs = sums.select("worker_id", *(F.array(*(F.log(chance(s, k)) for k in span)).alias(f"log{s}") for s in span))
-        evidence = tallies.join(logs, "worker_id").groupBy("post").agg(
+        evidence = tallies.join(logs.hint("merge"), "worker_id").groupBy("post").agg(
             *(F.sum(F.col("n") * F.get(f"log{s}", "stance")).alias(f"e{s}") for s in span)
         )
         # A stance that no post can have any more stays out; its logarithm would not exist.
@@ -192,7 +193,7 @@ def consensus_labels(votes: DataFrame, rounds: int = 20, smoothing: float = 0.1)
 
     best = F.greatest(*(F.col(f"p{s}") for s in span))
     label = F.coalesce(*(F.when(F.col(f"p{s}") >= best - 1e-12, F.lit(STANCES[s])) for s in span))
-    return texts.join(posts, "post").select(POST, label.alias("label"), best.alias("confidence"), "n_answers")
+    return texts.join(posts.hint("merge"), "post").select(POST, label.alias("label"), best.alias("confidence"), "n_answers")
 
 
 # ---------------------------------------------------------------- ingestion

@@ -67,6 +67,21 @@ def test_unreliable_workers_are_outvoted(spark):
     assert {r.item_text: r.label for r in found} == {f"post {i}": votes.STANCES[i % 2] for i in range(20)}
 
 
+def test_rounds_broadcast_nothing(spark, monkeypatch, capsys):
+    """Answers are made up for the test."""
+    measured = votes.cut_lineage_measured
+
+    def explained(df, **measures):
+        df.explain()
+        return measured(df, **measures)
+
+    monkeypatch.setattr(votes, "cut_lineage_measured", explained)
+    rows = [(f"{i}", f"w{i % 3}", f"post {i // 3}", i % 2 == 0, i % 2 == 1, None) for i in range(12)]
+    votes.consensus_labels(spark.createDataFrame(rows, SCHEMA), rounds=2).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_no_usable_answers(spark):
     rows = [("1", "a", "post", True, True, False), ("2", "a", "post", None, None, None)]
     assert votes.consensus_labels(spark.createDataFrame(rows, SCHEMA)).count() == 0
