@@ -44,9 +44,10 @@ def numbered(df: DataFrame, *order: str) -> DataFrame:
     return ranges.join(offsets, "range").select(*df.columns, (F.col("at") + F.col("offset")).alias("position"))
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, single_pass: bool = False) -> DataFrame:
     """doc_id, text and block, written; a block holds about ``block_bytes`` of text, whatever
-    ids the rows have."""
+    ids the rows have.  For a ``single_pass`` nothing is written; another one might deal the
+    rows differently."""
     fields = docs.sparkSession.createDataFrame([], "doc_id long, text string, block long").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,8 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             seen += int(sizes.sum())
             yield pa.RecordBatch.from_arrays([*batch.columns, block], names=["doc_id", "text", "block"])
 
-    return written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, fields), "blocks")
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, fields)
+    return blocks if single_pass else written(blocks, "blocks")
 
 
 def per_block(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from quarry.llm import repeats, scoring
+from quarry.llm import base, repeats, scoring
 
 SCHEMA = "doc_id long, text string, block string"
 
@@ -95,6 +96,18 @@ def test_base_score_and_counts(spark):
         assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws))
 
 
+def test_many_blocks_score_alike_and_write_less_than_the_texts(spark, monkeypatch, scratch):
+    """Nearly every pair of words in these texts is new."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"word{n}" for n in rng.integers(0, 20_000, 200)) for _ in range(1500)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    one = {r.doc_id: r.score for r in scoring.score_held_out(table).collect()}
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", sum(map(len, texts)) // 4)
+    monkeypatch.setattr(base, "work_path", lambda spark, name: f"{scratch}/{name}-{len(list(Path(scratch).iterdir()))}")
+    assert {r.doc_id: r.score for r in scoring.score_held_out(table).collect()} == pytest.approx(one)
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < sum(map(len, texts))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(empty).count() == 0
