@@ -1,11 +1,13 @@
 """Texts as ids of a SentencePiece byte-pair vocabulary, and back.
 
 Texts are cut into words wherever no piece can cross, so URLs, code and scripts without spaces
-keep every piece they can have.  For each distinct word all short substrings are joined to the
-table of pieces; those that match are the edges of a lattice.  Byte-pair encoding joins
-neighbours in the order of their scores, so the path it takes is not that of the highest sum: it
-is the only one on which any two neighbours, encoded as one text, come out as the same two pieces.
-Links between edges that fail this are dropped, and a fold over the word's places follows the rest.
+keep every piece they can have.  The substrings of a word that are pieces are the edges of a lattice.
+Byte-pair encoding joins neighbours in the order of their scores, so the path it takes is not that
+of the highest sum: it is the only one on which any two neighbours, encoded as one text, come out
+as the same two pieces.  A fold over the word's places follows the links that pass this test.
+
+Texts are encoded where they are read: nothing is shuffled or written, and a task keeps no more
+than a fixed number of words and links in memory.
 """
 
 from __future__ import annotations
@@ -18,20 +20,21 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.base import in_blocks, per_batch, per_block, to_arrow, written
+from quarry.llm.base import per_batch, to_arrow, written
 from quarry.sources import read_table
 
-#: Spaces belong to the word behind them.
-SPACED = re.compile(r" *[^ ]+| +")
-#: Places of a word that are folded at once; longer words take several rounds.
-SECTION = 64
-#: Bytes of text that are encoded together; their distinct words and all their ids are in memory.
-BLOCK_BYTES = 12 << 20
-#: Words whose ids are kept in memory; frequent ones are soon back after a clearing.
-MOST_KNOWN = 100_000
+__all__ = ["Vocabulary", "decode", "default_vocabulary", "encode", "run_pieces", "written"]
+
+#: Spaces belong to the word behind them; a line break joins nothing.
+SPACED = re.compile(r" *[^ \n]+| +|\n")
+#: Words and links of pieces that a task keeps in memory; frequent ones are soon back after a clearing.
+MOST_KNOWN, MOST_LINKS = 300_000, 500_000
+#: Bytes of text that are encoded together, and words whose lattices are built together.
+PART_BYTES, PART_WORDS = 1 << 20, 50_000
 
 
 def default_vocabulary() -> str:
@@ -74,8 +77,16 @@ class Vocabulary:
                 pieces[piece] = i
         given = stay_apart(self.model, list(pieces), [[i] for i in pieces.values()])
         self.pieces = {piece: i for (piece, i), is_given in zip(pieces.items(), given) if is_given}
-        self.longest = max(map(len, self.pieces))
-        self.neighbours = {piece[i : i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        # What pieces begin with, as numbers: ``steps`` leads from each to those one character longer.
+        nodes = {"": 0}
+        for piece in self.pieces:
+            for i in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:i], len(nodes))
+        steps = sorted((nodes[part[:-1]] << 21 | ord(part[-1]), node) for part, node in nodes.items() if part)
+        self.steps, self.leads_to = (np.array(column, dtype=np.int64) for column in zip(*steps))
+        self.piece_at = np.array([self.pieces.get(part, -1) for part in nodes])
+        pairs = {ord(piece[i]) << 21 | ord(piece[i + 1]) for piece in self.pieces for i in range(len(piece) - 1)}
+        self.neighbours = np.array(sorted(pairs), dtype=np.int64)
 
 
 def spaced_words(text: str | None) -> list[str]:
@@ -83,143 +94,101 @@ def spaced_words(text: str | None) -> list[str]:
     return SPACED.findall(" " + text.replace("▁", " ")) if text else []
 
 
-def cut(spaced: str, neighbours: set[str]) -> list[str]:
-    """The words of ``spaced``: two characters that are ``neighbours`` in no piece are cut apart."""
-    cuts = [i for i in range(1, len(spaced)) if spaced[i - 1 : i + 1] not in neighbours]
-    return [spaced[i:j] for i, j in zip([0, *cuts], [*cuts, len(spaced)])]
-
-
-def build_lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, edges): for the distinct ``word`` values, the pieces they hold, by their ends."""
-    longest = vocabulary.longest
-    # The vocabulary has a fixed size, whatever the corpus holds.
-    table = F.broadcast(words.sparkSession.createDataFrame(list(vocabulary.pieces.items()), "piece string, id int"))
-    base = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(SECTION)))
-    sections = words.select("word", base.alias("base"))
-    sections = sections.withColumn("part", F.substring("word", F.col("base") + 1, F.lit(SECTION + longest - 1)))
-    size = F.char_length("part")
-    starts = sections.withColumn("start", F.explode(F.sequence(F.lit(1), F.least(size, F.lit(SECTION)))))
-    lengths = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1)))
-    spans = starts.withColumn("length", lengths).withColumn("piece", F.substring("part", F.col("start"), F.col("length")))
-    start = F.col("base") + F.col("start") - 1
-    edge = F.struct((start + F.col("length")).alias("end"), start.alias("start"), "id")
-    return spans.join(table, "piece").groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-
-
-def link_edges(lattice: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, sections): for each section of a word the edges that may follow another one, with
-    the piece before them.  Places count from ``longest`` before the section."""
-    fields = lattice.sparkSession.createDataFrame(
-        [], "word string, sections array<array<struct<start: int, before: int, id: int>>>"
-    ).schema
-    target = to_arrow(fields)
-    model, longest = vocabulary.model, vocabulary.longest
-    text_of = {i: piece for piece, i in vocabulary.pieces.items()}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, bool] = {}
-        for batch in batches:
-            edges = batch.column(1)
-            end, start, piece = (c.to_numpy().astype(np.int64) for c in edges.flatten().flatten())
-            sizes = edges.value_lengths().to_numpy()
-            word = np.repeat(np.arange(len(sizes)), sizes)
-            # Places of all words in one row of numbers; edges are in order of their ends.
-            width = int(end.max()) + 1
-            ends, starts = word * width + end, word * width + start
-            first, last = np.searchsorted(ends, starts), np.searchsorted(ends, starts, side="right")
-            n = np.where(start == 0, 1, last - first)
-            edge = np.repeat(np.arange(len(n)), n)
-            at = np.minimum(np.repeat(first, n) + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n), len(ends) - 1)
-            before = np.where(start[edge] == 0, -1, piece[at])
-            pairs, which = np.unique(before << 32 | piece[edge], return_inverse=True)
-            new = [p for p in pairs.tolist() if p >= 0 and p not in seen]
-            split = [[p >> 32, p & 0xFFFFFFFF] for p in new]
-            seen.update(zip(new, stay_apart(model, [text_of[a] + text_of[b] for a, b in split], split).tolist()))
-            fit = np.fromiter((p < 0 or seen[p] for p in pairs.tolist()), dtype=bool, count=len(pairs))[which]
-            edge, before = edge[fit], before[fit]
-            section = (end[edge] - 1) // SECTION
-            # Each word has all its sections, as every place of it is the end of some link.
-            new_section = np.flatnonzero(np.diff(word[edge] * width + section, prepend=-1))
-            links = pa.StructArray.from_arrays(
-                [pa.array(c, pa.int32()) for c in (start[edge] - section * SECTION + longest, before, piece[edge])],
-                ["start", "before", "id"],
-            )
-            inner = pa.ListArray.from_arrays(pa.array(np.append(new_section, len(edge)), pa.int32()), links)
-            outer = np.searchsorted(word[edge][new_section], np.arange(len(sizes) + 1))
-            sections = pa.ListArray.from_arrays(pa.array(outer, pa.int32()), inner)
-            yield pa.RecordBatch.from_arrays([batch.column(0), sections.cast(target.field(1).type)], schema=target)
-
-    return lattice.mapInArrow(run, fields)
-
-
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, ids) for the distinct ``word`` values that consist of pieces."""
-    longest = vocabulary.longest
-    linked = link_edges(build_lattice(words, vocabulary), vocabulary)
-
-    # The fold keeps the last piece of the path to every place.  Exactly one link fits each place.
-    def reach(path, link):
-        return F.when(F.element_at(path, link.start) == link.before, F.concat(path, F.array(link.id))).otherwise(path)
-
-    def through(path, section):
-        near = F.aggregate(section, F.slice(path, -longest, longest), reach)
-        return F.concat(path, F.slice(near, longest + 1, SECTION))
-
-    origin = F.array_repeat(F.lit(-1), longest)
-    paths = linked.select("word", F.aggregate("sections", origin, through).alias("path"))
-    lengths = {i: len(piece) for piece, i in vocabulary.pieces.items()}
-
-    def walk_back(columns: list[list]) -> dict[str, list]:
-        found = []
-        for path in columns[1]:
-            ids, at = [], len(path) - 1
-            while path[at] >= 0:
-                ids.append(path[at])
-                at -= lengths[path[at]]
-            found.append(ids[::-1])
-        return {"word": [word.decode() for word in columns[0]], "ids": found}
-
-    return per_batch(paths, ["word", "path"], walk_back, "word string, ids array<int>")
+def find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in the sorted array ``known``, and where."""
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[at] == values, at
+
+
+def build_lattice(chars: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The piece of every single character of a text, -1 if there is none, and the start, end and
+    id of all longer pieces, by their starts."""
+    start, node, length, edges = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64), 0, []
+    single = np.full(len(chars), -1)
+    while len(start):
+        known, at = find(node << 21 | chars[start + length], vocabulary.steps)
+        length += 1
+        start, node = start[known], vocabulary.leads_to[at[known]]
+        piece = vocabulary.piece_at[node]
+        if length == 1:
+            single[start] = piece
+        else:
+            edges.append((start[piece >= 0], start[piece >= 0] + length, piece[piece >= 0]))
+        inside = start + length < len(chars)
+        start, node = start[inside], node[inside]
+    columns = [np.concatenate(column) for column in zip(*edges)] or [start] * 3
+    order = np.argsort(columns[0], kind="stable")
+    return single, [column[order] for column in columns]
+
+
+class Links(dict):
+    """Whether two pieces stay apart when they are encoded as one text, by ``first << 32 | second``."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.encode, self.text_of = _processor(vocabulary.model).encode, {i: piece for piece, i in vocabulary.pieces.items()}
+
+    def __missing__(self, link: int) -> bool:
+        if len(self) >= MOST_LINKS:
+            self.clear()
+        pair = [link >> 32, link & 0xFFFFFFFF]
+        # A line break joins nothing.
+        self[link] = fits = self.encode("\n" + self.text_of[pair[0]] + self.text_of[pair[1]])[2:] == pair
+        return fits
+
+
+def encode_words(words: list[str], vocabulary: Vocabulary, links: Links) -> dict[str, bytes]:
+    """The ids of each word as 32-bit numbers; a character without a piece is spelled in bytes."""
+    chars = np.frombuffer("".join(word + "\n" for word in words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    single, (start, end, piece) = build_lattice(chars, vocabulary)
+    # Two characters that are neighbours in no piece are always cut apart.
+    cut = np.append(True, ~find(chars[:-1] << 21 | chars[1:], vocabulary.neighbours)[0])
+    # The last piece of the path to every place, and its length.  Exactly one link fits each place,
+    # so that of a single character does if no other is found.
+    last, length = [-1, *single.tolist()], [1] * (len(chars) + 1)
+    for a, b, i, fits in zip(start.tolist(), end.tolist(), piece.tolist(), cut[start].tolist()):
+        if length[b] == 1 and (fits or links[last[a] << 32 | i]):
+            last[b], length[b] = i, b - a
+    found, at = {}, len(chars)
+    for word in reversed(words):
+        at -= 1  # the line break
+        ids, first = [], at - len(word)
+        while at > first:
+            ids += [last[at]] if last[at] >= 0 else [vocabulary.byte_ids[b] for b in reversed(chr(chars[at - 1]).encode())]
+            at -= length[at]
+        found[word] = array("i", reversed(ids)).tobytes()
+    return found
+
+
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about ``PART_BYTES`` of text at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """(doc_id, ids) for every document, as the SentencePiece library gives them; a NULL or empty
     text has no ids.  Characters without a piece are spelled in bytes."""
     vocabulary = Vocabulary(vocabulary_file)
-    neighbours, byte_ids = vocabulary.neighbours, vocabulary.byte_ids
-    blocks = in_blocks(docs, BLOCK_BYTES)
-
-    def distinct(ids: list, texts: list) -> dict[str, list]:
-        spaced: set[str] = set()
-        for text in texts:
-            spaced.update(spaced_words((text or b"").decode()))
-        return {"word": list({word for s in spaced for word in cut(s, neighbours)})}
-
-    words = written(per_block(blocks, distinct, "word string"), "words")
-    encoded = encode_words(words.select("word").distinct(), vocabulary)
-    wanted = words.join(written(encoded, "encoded-words").hint("merge"), "word")
-    fields = blocks.sparkSession.createDataFrame([], "doc_id long, ids array<int>").schema
+    fields = docs.sparkSession.createDataFrame([], "doc_id long, ids array<int>").schema
     target = to_arrow(fields)
 
-    def spell(word: str) -> list[int]:
-        return [byte_ids[b] for b in word.encode()]
-
-    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids_of = dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
-        known: dict[str, list[int]] = {}
-        flat, ends = array("i"), [0]
-        for text in texts["text"]:
-            for spaced in spaced_words(text.as_py()):
-                if spaced not in known:
-                    if len(known) >= MOST_KNOWN:
-                        known.clear()
-                    known[spaced] = [i for word in cut(spaced, neighbours) for i in ids_of.get(word) or spell(word)]
-                flat.extend(known[spaced])
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
-        return pa.table([texts["doc_id"], ids.cast(target.field(1).type)], schema=target)
-
-    return blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(run, fields)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, known = Links(vocabulary), {}
+        for rows in (part for batch in batches for part in in_parts(batch)):
+            texts = [spaced_words(text.as_py()) for text in rows.column(1)]
+            if len(known) > MOST_KNOWN:
+                known.clear()
+            new = list(set().union(*texts).difference(known))
+            for i in range(0, len(new), PART_WORDS):
+                known |= encode_words(new[i : i + PART_WORDS], vocabulary, links)
+            found = [b"".join([known[word] for word in words]) for words in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids.cast(target.field(1).type)], schema=target)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, fields)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:

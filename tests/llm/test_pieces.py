@@ -54,3 +54,10 @@ def test_whole_documents(spark, library, data_root):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.encode(docs, pieces.default_vocabulary()).count() == 0
+
+
+def test_texts_are_encoded_where_they_are_read(spark):
+    docs = spark.createDataFrame([(1, "a text of the test")], "doc_id long, text string")
+    encoded = pieces.encode(docs, pieces.default_vocabulary())
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Scan parquet", "CoGroups"))
