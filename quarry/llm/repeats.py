@@ -3,14 +3,19 @@
 Every 200-byte string is filed under its anchor, the piece with the smallest hash within it, so
 equal strings always have equal anchors.  Neighbouring strings with the same anchor form a
 stretch.  Equal stretches repeat as a whole; only stretches that share an anchor and differ are
-taken apart, once each, into their single strings.  Nothing is compared pair by pair, and no
-group of copies meets in one task.
+taken apart, once each, into their single strings.  Nothing is compared pair by pair.
+
+Blocks of texts send the hashes of anchors, stretches and strings, sorted and packed, to the
+ranges they fall into, each hash once, and are told how often it occurs in all blocks.  An anchor
+that occurs more often than one of its stretches has others, too.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +23,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.base import in_blocks, per_block, raw_list, record_batch, to_arrow, written
+from quarry.llm.base import in_blocks, per_block, record_batch, to_arrow, written
 from quarry.llm.near_dedup import mixed
+from quarry.llm.scoring import MESSAGE, answered, fields_of, in_ranges, meet, pack, pack_grams, unpack
 from quarry.sources import read_table
 
 #: Bytes of a string that must not occur twice, and of the piece that anchors it.
 LENGTH, PIECE = 200, 100
 #: Texts are hashed in parts of so many strings.
 PART = 1 << 20
+#: Bytes of text in a block.
+BLOCK_BYTES = 16 << 20
+#: What blocks ask about.
+ANCHORS, STRETCHES, STRINGS = 1, 2, 3
 
 _random = np.random.default_rng(7_919)
 BYTES = _random.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -90,44 +100,73 @@ def stretches(text: bytes | None):
         yield offset, start, end, pieces[best[start].astype(np.int64)], np.array(whole, dtype=np.uint64), sums
 
 
-def count_stretches(blocks: DataFrame) -> DataFrame:
-    """(anchor, stretch, n, block): the distinct stretches of every block."""
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Each block's texts as one compressed row, written."""
 
-    def run(ids: list, texts: list) -> dict[str, np.ndarray]:
-        found = [(anchor, whole) for text in texts for _, _, _, anchor, whole, _ in stretches(text)]
-        pairs = np.stack([np.concatenate([f[k] for f in found] or [np.zeros(0, np.uint64)]) for k in (0, 1)])
-        pairs = pairs[:, np.lexsort(pairs)]
-        first = np.flatnonzero(np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])[: pairs.shape[1]])
-        n = np.diff(np.append(first, pairs.shape[1]))
-        return {"anchor": pairs[0, first].view(np.int64), "stretch": pairs[1, first].view(np.int64), "n": n}
+    def run(ids: list, texts: list) -> dict[str, list]:
+        texts = [text or b"" for text in texts]
+        packed = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
+        return {"doc_ids": [ids], "sizes": [list(map(len, texts))], "texts": [packed]}
 
-    return per_block(blocks, run, "anchor long, stretch long, n long")
+    blocks = per_block(in_blocks(docs, BLOCK_BYTES, single_pass=True), run, "doc_ids array<long>, sizes array<long>, texts binary")
+    return written(blocks.withColumn("block", F.monotonically_increasing_id()), "block-texts")
 
 
-def take_apart(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(anchor, string, stretch, block) for every string of the ``chosen`` (block, anchor, stretch)."""
-    fields = blocks.sparkSession.createDataFrame([], "anchor long, string long, stretch long, block long").schema
-    target = to_arrow(fields)
+def unpack_texts(block: dict) -> list[bytes]:
+    ends = np.cumsum([0, *block["sizes"]]).tolist()
+    texts = pa.decompress(block["texts"], ends[-1], codec="zstd", asbytes=True) if ends[-1] else b""
+    return [texts[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def anchors_and_stretches(texts: list[bytes]) -> np.ndarray:
+    """The anchor, hash and text of every stretch, as rows."""
+    found = [np.stack([anchor, whole, np.full(len(whole), i, np.uint64)]) for i, text in enumerate(texts) for *_, anchor, whole, _ in stretches(text)]
+    return np.concatenate([np.zeros((3, 0), np.uint64), *found], axis=1)
+
+
+def take_apart(texts: list[bytes], chosen: np.ndarray) -> np.ndarray:
+    """The hashes of all strings in the ``chosen`` stretches of ``texts``."""
+    found = [np.zeros(0, np.uint64)]
+    for text in texts:
+        for _, start, end, _, whole, sums in stretches(text):
+            found += [window_hashes(sums, LENGTH, start[i], end[i]) for i in np.flatnonzero(among(whole, chosen))]
+    return np.concatenate(found)
+
+
+def add_counts(which: np.ndarray, first: np.ndarray, told: list[bytes]) -> tuple[np.ndarray, None]:
+    """For each hash sent how often it occurs in all blocks, doubled, and 1 more for the first to send it."""
+    total = np.bincount(which, weights=np.concatenate([unpack(t, np.int64) for t in told])).astype(np.int64)
+    return total[which] * 2 + first, None
+
+
+class Repeats(NamedTuple):
+    """What a block knows of its stretches: those that repeat, those in which only some strings
+    may, and the distinct strings it has to ask about, with their counts in the block."""
+
+    whole: np.ndarray
+    partly: np.ndarray
+    strings: np.ndarray
+    counts: np.ndarray
+
+
+def told(answers: pa.Table, step: int) -> np.ndarray:
+    """The answers of all ranges to a block's hashes, in the order of the hashes."""
+    rows = sorted((r for r in answers.select(["step", "part", "packed"]).to_pylist() if r["step"] == step), key=lambda r: r["part"])
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(r["packed"], np.int64) for r in rows)])
+
 
-    def run(docs: pa.Table, wanted: pa.Table) -> pa.Table:
-        left = set(wanted["stretch"].to_pylist())
-        sought = np.array(sorted(left), dtype=np.int64)
-        anchors, strings, holders = [], [], []
-        for text in (t for chunk in docs["text"].chunks for t in raw_list(chunk)) if left else ():
-            for _, start, end, anchor, whole, sums in stretches(text):
-                whole = whole.view(np.int64)
-                for i in np.flatnonzero(among(whole, sought)):
-                    if int(whole[i]) in left:
-                        left.remove(int(whole[i]))
-                        anchors.append(np.full(end[i] - start[i], anchor[i]))
-                        strings.append(window_hashes(sums, LENGTH, start[i], end[i]))
-                        holders.append(np.full(end[i] - start[i], whole[i]))
-        none = [np.zeros(0, np.uint64)]
-        anchor, string, holder = (np.concatenate(x or none).view(np.int64) for x in (anchors, strings, holders))
-        block = np.full(len(anchor), docs["block"][0].as_py() if len(docs) else 0)
-        return pa.Table.from_batches([record_batch({"anchor": anchor, "string": string, "stretch": holder, "block": block}, target)])
-
-    return blocks.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(run, fields)
+def compare(texts: list[bytes], answers: pa.Table) -> Repeats:
+    anchor, stretch, text = anchors_and_stretches(texts)
+    _, of = np.unique(anchor, return_inverse=True)
+    stretch, at = np.unique(stretch, return_index=True)
+    n_anchor, answer = (told(answers, ANCHORS) >> 1)[of[at]], told(answers, STRETCHES)
+    n, first = answer >> 1, (answer & 1).astype(bool)
+    others = n_anchor > n
+    apart = others & first
+    holders = np.unique(text[at[apart]]).tolist()
+    # A stretch that comes apart twice here repeats, so its strings may count twice.
+    strings, counts = np.unique(take_apart([texts[i] for i in holders], stretch[apart]), return_counts=True)
+    return Repeats(stretch[(n > 1) & (n_anchor > 1)], stretch[others & (n == 1)], strings, counts)
 
 
 def cut(text: bytes, whole: np.ndarray, partly: np.ndarray, single: np.ndarray) -> tuple[int, int, bytes]:
@@ -135,11 +174,10 @@ def cut(text: bytes, whole: np.ndarray, partly: np.ndarray, single: np.ndarray)
     stretches that repeat, of those in which some strings do, and of these strings."""
     change = np.zeros(len(text) + 1, dtype=np.int64)
     for offset, start, end, _, stretch, sums in stretches(text):
-        stretch = stretch.view(np.int64)
         repeated = among(stretch, whole)
         again = np.repeat(repeated, end - start)
         for i in np.flatnonzero(among(stretch, partly) & ~repeated):
-            again[start[i] : end[i]] = among(window_hashes(sums, LENGTH, start[i], end[i]).view(np.int64), single)
+            again[start[i] : end[i]] = among(window_hashes(sums, LENGTH, start[i], end[i]), single)
         at = np.flatnonzero(again) + offset
         change[at] += 1
         change[at + LENGTH] -= 1
@@ -156,34 +194,48 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     or another.  A NULL text counts as empty.  What is left may end inside a character, so it is
     given as bytes.
     """
-    blocks = in_blocks(docs)
-    found = written(count_stretches(blocks), "stretches")
-    distinct = found.groupBy("anchor", "stretch").agg(F.sum("n").alias("n"), F.min("block").alias("block"))
-    distinct = written(distinct, "distinct-stretches")
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    chosen = distinct.join(shared.hint("merge"), "anchor").select("block", "stretch")
-    strings = written(take_apart(blocks, chosen), "strings")
-    twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
-    single = strings.join(twice.hint("merge"), ["anchor", "string"]).select("block", "stretch", "string")
-    repeated = distinct.where("n > 1").select("anchor", "stretch")
-    whole = found.join(repeated.hint("merge"), ["anchor", "stretch"]).select("block", "stretch", F.lit(None).cast("long").alias("string"))
-    fields = blocks.sparkSession.createDataFrame(
-        [], "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    ).schema
+    blocks = pack_texts(docs)
+    bits = max(blocks.count() - 1, 0).bit_length()  # about as many ranges as blocks
+    questions = fields_of(blocks, MESSAGE)
+    asked = to_arrow(questions)
+
+    def ask(block: int, step: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        ranges = in_ranges(hashes, bits)
+        columns = {
+            "block": [block] * len(ranges), "step": [step] * len(ranges), "part": [i for i, _ in ranges],
+            "gram": [pack_grams(hashes[cut]) for _, cut in ranges], "told": [pack(counts[cut]) for _, cut in ranges],
+        }
+        return record_batch(columns, asked)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
+            anchor, stretch, _ = anchors_and_stretches(unpack_texts(block))
+            yield ask(block["block"], ANCHORS, *np.unique(anchor, return_counts=True))
+            yield ask(block["block"], STRETCHES, *np.unique(stretch, return_counts=True))
+
+    def count_strings(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        found = compare(unpack_texts(row), answers)
+        return pa.Table.from_batches([ask(row["block"], STRINGS, found.strings, found.counts)])
+
+    answers = written(answered(blocks.mapInArrow(count, questions), add_counts), "stretch-answers")
+    # These answers are not written: what uses them shares one exchange of the blocks with them.
+    of_strings = answered(meet(blocks, answers).applyInArrow(count_strings, questions), add_counts)
+    fields = fields_of(blocks, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     target = to_arrow(fields)
 
-    def run(texts: pa.Table, keys: pa.Table) -> pa.Table:
-        stretch, is_whole = keys["stretch"].to_numpy(), keys["string"].is_null().to_numpy()
-        single = keys["string"].drop_null().to_numpy()
-        repeats = np.unique(stretch[is_whole]), np.unique(stretch[~is_whole]), np.unique(single)
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        texts = unpack_texts(row)
+        found = compare(texts, answers)
+        single = found.strings[told(answers, STRINGS) > 3]  # more than once
         rows = []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), (t for chunk in texts["text"].chunks for t in raw_list(chunk))):
-            removed, runs, kept = cut(text or b"", *repeats)
-            rows.append((doc_id, len(text or b""), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
-        columns = zip(*rows) if rows else [[] for _ in fields]
-        return pa.Table.from_batches([record_batch(dict(zip(fields.names, columns)), target)])
+        for doc_id, text in zip(row["doc_ids"], texts):
+            removed, runs, kept = cut(text, found.whole, found.partly, single)
+            rows.append((doc_id, len(text), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
+        return pa.Table.from_batches([record_batch(dict(zip(fields.names, zip(*rows))), target)])
 
-    return blocks.groupBy("block").cogroup(whole.union(single).groupBy("block")).applyInArrow(run, fields)
+    return meet(blocks, answers.unionByName(of_strings)).applyInArrow(run, fields)
 
 
 def run_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ class BackoffModel(NamedTuple):
     def entries(self) -> DataFrame:
         """The model as a table: gram, n, log_p and order of each gram that was learned, and
         gram, log_backoff and order of each context."""
-        fields = _fields(self.grams, "gram long, n long, log_p double, log_backoff double, order int")
+        fields = fields_of(self.grams, "gram long, n long, log_p double, log_backoff double, order int")
         target, known = to_arrow(fields), _Known(self.order, self.factors, self.whole)
 
         def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -73,14 +73,14 @@ class BackoffModel(NamedTuple):
                 found.append({"gram": gram[own].view(np.int64), "log_backoff": log_backoff[own], "order": np.full(own.sum(), k)})
             return pa.Table.from_batches([record_batch({name: [None] * len(part["gram"]) for name in fields.names} | part, target) for part in found])
 
-        return _meet(self.grams, self.answers).applyInArrow(run, fields)
+        return meet(self.grams, self.answers).applyInArrow(run, fields)
 
 
-def _fields(df: DataFrame, schema: str):
+def fields_of(df: DataFrame, schema: str):
     return df.sparkSession.createDataFrame([], schema).schema
 
 
-def _meet(grams: DataFrame, answers: DataFrame):
+def meet(grams: DataFrame, answers: DataFrame):
     return grams.groupBy("block").cogroup(answers.groupBy("block"))
 
 
@@ -245,18 +245,18 @@ class _Known(NamedTuple):
         return texts, seen, contexts
 
 
-def _parts(gram: np.ndarray, bits: int) -> list[tuple[int, slice]]:
+def in_ranges(gram: np.ndarray, bits: int) -> list[tuple[int, slice]]:
     """Sorted grams cut into ``2 ** bits`` ranges of equal width; empty ones are left out."""
     ends = np.searchsorted(gram, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
     cuts = [0, *map(int, ends), len(gram)]
     return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
-def _answered(messages: DataFrame, combine: Callable) -> DataFrame:
+def answered(messages: DataFrame, combine: Callable) -> DataFrame:
     """``combine`` takes the place of each sent gram among a range's distinct ones, whether it is
     the first of its kind, and the told numbers of all blocks; it returns numbers for each sent
     gram, one row or several, and a summary of the range."""
-    fields = _fields(messages, ANSWER)
+    fields = fields_of(messages, ANSWER)
     target = to_arrow(fields)
 
     def run(sent: pa.Table) -> pa.Table:
@@ -271,7 +271,7 @@ def _answered(messages: DataFrame, combine: Callable) -> DataFrame:
         columns = {name: [r[name] for r in rows] for name in ("block", "step", "part")}
         return pa.Table.from_batches([record_batch(columns | {"packed": answers, "summary": [summary] + [None] * (len(rows) - 1)}, target)])
 
-    return written(messages.groupBy("step", "part").applyInArrow(run, fields), "gram-answers")
+    return messages.groupBy("step", "part").applyInArrow(run, fields)
 
 
 def _sum_counts(which: np.ndarray, first: np.ndarray, told: list[bytes]) -> tuple[np.ndarray, list[float]]:
@@ -291,11 +291,11 @@ def _sum_contexts(which: np.ndarray, first: np.ndarray, told: list[bytes]) -> tu
 def fit_backoff(grams: DataFrame, order: int = ORDER) -> BackoffModel:
     """The model of all counted grams.  The driver receives a few numbers per gram length."""
     bits = max(grams.count() - 1, 0).bit_length()  # about as many ranges as blocks
-    fields = _fields(grams, MESSAGE)
+    fields = fields_of(grams, MESSAGE)
     target = to_arrow(fields)
 
     def messages(block: int, step: int, gram: np.ndarray, told: np.ndarray) -> pa.RecordBatch:
-        parts = _parts(gram, bits)
+        parts = in_ranges(gram, bits)
         columns = {
             "block": [block] * len(parts), "step": [step] * len(parts), "part": [i for i, _ in parts],
             "gram": [pack_grams(gram[cut]) for _, cut in parts], "told": [pack(np.ascontiguousarray(told[..., cut]).ravel()) for _, cut in parts],
@@ -309,7 +309,7 @@ def fit_backoff(grams: DataFrame, order: int = ORDER) -> BackoffModel:
             for k, (gram, which) in enumerate(zip(texts.grams, texts.which), 1):
                 yield messages(block["block"], k, gram, np.bincount(which[learned], minlength=len(gram)))
 
-    answers = _answered(grams.mapInArrow(count, fields), _sum_counts)
+    answers = written(answered(grams.mapInArrow(count, fields), _sum_counts), "gram-answers")
     sums = [F.sum(F.get("summary", F.lit(i))).alias(f"s{i}") for i in range(RELIABLE + 3)]
     summary = {row["step"]: [int(x) for x in row[1:]] for row in answers.where("summary is not null").groupBy("step").agg(*sums).collect()}
     summaries = [summary.get(k, [0] * (RELIABLE + 3)) for k in range(1, order + 1)]
@@ -329,7 +329,8 @@ def fit_backoff(grams: DataFrame, order: int = ORDER) -> BackoffModel:
         return pa.Table.from_batches([messages(blocks["block"][0].as_py(), -k, of, np.stack(sums))])
 
     for _ in range(1, order):
-        answers = answers.unionByName(_answered(_meet(grams, answers).applyInArrow(add_up, fields), _sum_contexts))
+        told = answered(meet(grams, answers).applyInArrow(add_up, fields), _sum_contexts)
+        answers = answers.unionByName(written(told, "gram-answers"))
     return BackoffModel(grams, answers, order, tokens, distinct, factors, kept + free, float(np.log10(free / (kept + free))))
 
 
@@ -382,7 +383,7 @@ def log_chance(grams: list[np.ndarray], seen: Entries, backoff: Entries, log_uns
 def score(model: BackoffModel) -> DataFrame:
     """One row per document with its score, and the score of single words with half a count
     added to each.  A NULL text is scored as an empty one, which is its end mark alone."""
-    fields = _fields(model.grams, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    fields = fields_of(model.grams, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     target = to_arrow(fields)
     order, tokens, log_unseen = model.order, model.tokens, model.log_unseen
     known = _Known(order, model.factors, model.whole)
@@ -415,7 +416,7 @@ def score(model: BackoffModel) -> DataFrame:
         }
         return pa.Table.from_batches([record_batch(columns, target)])
 
-    return _meet(model.grams, model.answers).applyInArrow(run, fields)
+    return meet(model.grams, model.answers).applyInArrow(run, fields)
 
 
 def score_held_out(docs: DataFrame, order: int = ORDER) -> DataFrame:

@@ -49,6 +49,19 @@ def test_repeated_passages_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == by_brute_force(texts)
 
 
+def test_repeats_across_blocks_are_found_and_little_is_written(spark, monkeypatch, scratch):
+    """Passages come back with other neighbours, so most stretches are taken apart."""
+    passages = [letters(400, seed) for seed in range(40)]
+    rng = np.random.default_rng(3)
+    texts = ["".join(letters(150, 1000 + 3 * i + j) + passages[rng.integers(40)][: rng.integers(150, 400)] for j in range(3)) for i in range(60)]
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", sum(map(len, texts)) // 4)
+    monkeypatch.setattr(base, "work_path", lambda spark, name: f"{scratch}/{name}-{len(list(Path(scratch).iterdir()))}")
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.remove_repeats(table).collect()}
+    assert [found[i] for i in range(len(texts))] == by_brute_force(texts)
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < 2 * sum(map(len, texts))
+
+
 def test_parts_of_long_texts_join_up(spark, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 100)
     repeats.powers.cache_clear()
