@@ -328,9 +328,10 @@ def fit_backoff(grams: DataFrame, order: int = ORDER) -> BackoffModel:
         sums = [np.bincount(context, weights=x, minlength=len(of)) for x in (known.kept(n, k), n, p)]
         return pa.Table.from_batches([messages(blocks["block"][0].as_py(), -k, of, np.stack(sums))])
 
-    for _ in range(1, order):
+    for k in range(1, order):
         told = answered(meet(grams, answers).applyInArrow(add_up, fields), _sum_contexts)
-        answers = answers.unionByName(written(told, "gram-answers"))
+        # The last answers are not written: what uses them then shares one exchange of the blocks with them.
+        answers = answers.unionByName(told if k == order - 1 else written(told, "gram-answers"))
     return BackoffModel(grams, answers, order, tokens, distinct, factors, kept + free, float(np.log10(free / (kept + free))))
 
 

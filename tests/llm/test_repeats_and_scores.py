@@ -121,6 +121,12 @@ def test_many_blocks_score_alike_and_write_less_than_the_texts(spark, monkeypatc
     assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < sum(map(len, texts))
 
 
+def test_blocks_are_exchanged_once_for_contexts_and_scores(spark):
+    scored = scoring.score_held_out(spark.createDataFrame([(i, f"some words {i % 7}", "x") for i in range(50)], SCHEMA))
+    assert len(scored.collect()) == 50
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(empty).count() == 0
